@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import merchants, summaries
+from ledgerlens.operators import insights, merchants, summaries
 from ledgerlens.sources import ledger as ledger_source
 
 
@@ -58,3 +58,55 @@ def ledger_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerlens.session import read_table
 
     return ledger_source.ledger_rejects(read_table(spark, tables_dir, "ledger_rows"))
+
+
+def _ledger_and_rollup(spark: SparkSession, tables_dir: str):
+    ledger = ledger_source.load_ledger(spark, tables_dir)
+    return ledger, summaries.ledger_rollup(ledger)
+
+
+def analysis_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.analysis_months(_rollup(spark, tables_dir))
+
+
+def trend_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.trend_insights(_rollup(spark, tables_dir))
+
+
+def savings_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.savings_insights(_rollup(spark, tables_dir))
+
+
+def anomaly_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.anomaly_insights(*_ledger_and_rollup(spark, tables_dir))
+
+
+def recurring_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.recurring_insights(_rollup(spark, tables_dir))
+
+
+def budget_overrun_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.budget_overrun_insights(_rollup(spark, tables_dir))
+
+
+def top_category_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.top_category_insights(_rollup(spark, tables_dir))
+
+
+def insight_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.insight_feed(*_ledger_and_rollup(spark, tables_dir))
+
+
+def insight_feed_all_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cfg = insights.InsightConfig(expenses_only=False)
+    return insights.insight_feed(*_ledger_and_rollup(spark, tables_dir), cfg)
+
+
+def insight_narratives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.insight_narratives(insight_feed(spark, tables_dir))
+
+
+def insight_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ledger, rollup = _ledger_and_rollup(spark, tables_dir)
+    narratives = insights.insight_narratives(insights.insight_feed(ledger, rollup))
+    return insights.insight_digest(ledger, narratives)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import insights, merchants, summaries
+from ledgerlens.operators import adhoc, filters, insights, merchants, summaries
 from ledgerlens.sources import ledger as ledger_source
 
 
@@ -110,3 +110,87 @@ def insight_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger, rollup = _ledger_and_rollup(spark, tables_dir)
     narratives = insights.insight_narratives(insights.insight_feed(ledger, rollup))
     return insights.insight_digest(ledger, narratives)
+
+
+# Default parameters of the parameterised jobs.
+DEFAULT_CUSTOMER = "10000001"
+DEFAULT_TERM = "food"
+DEFAULT_SPEC = [
+    {"field": "category", "operator": "contains", "value": "food"},
+    {"field": "amount", "operator": "greater_than", "value": "50"},
+]
+DEFAULT_SQL = (
+    "SELECT transaction_category, SUM(transaction_amount) AS total, COUNT(*) AS transactions "
+    "FROM raw_transactions GROUP BY transaction_category"
+)
+
+
+def customer_transactions(spark: SparkSession, tables_dir: str, customer_id: str = DEFAULT_CUSTOMER) -> DataFrame:
+    return filters.customer_transactions(unified_ledger(spark, tables_dir), customer_id)
+
+
+def filter_text(spark: SparkSession, tables_dir: str, field="category", op="contains", value=DEFAULT_TERM) -> DataFrame:
+    return filters.filter_text(unified_ledger(spark, tables_dir), field, op, value)
+
+
+def filter_date(spark: SparkSession, tables_dir: str, op="range", value=("2025-01-01", "2025-03-31")) -> DataFrame:
+    return filters.filter_date(unified_ledger(spark, tables_dir), op, value)
+
+
+def filter_amount(spark: SparkSession, tables_dir: str, op="range", value=("100", "500")) -> DataFrame:
+    return filters.filter_amount(unified_ledger(spark, tables_dir), op, value)
+
+
+def apply_filters(spark: SparkSession, tables_dir: str, spec=None, logic="AND") -> DataFrame:
+    return filters.apply_filters(unified_ledger(spark, tables_dir), spec or DEFAULT_SPEC, logic)
+
+
+def list_transactions(
+    spark: SparkSession, tables_dir: str, customer_id=DEFAULT_CUSTOMER, term=DEFAULT_TERM, on_date=None
+) -> DataFrame:
+    return filters.list_transactions(unified_ledger(spark, tables_dir), customer_id, term, on_date)
+
+
+def customer_sql(spark: SparkSession, tables_dir: str, customer_id=DEFAULT_CUSTOMER, sql=DEFAULT_SQL) -> DataFrame:
+    return filters.customer_sql(spark, unified_ledger(spark, tables_dir), customer_id, sql)
+
+
+def rows_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return filters.rows_to_json(unified_ledger(spark, tables_dir))
+
+
+def distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return adhoc.distinct_values(unified_ledger(spark, tables_dir))
+
+
+def distinct_values_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return adhoc.distinct_values_approx(unified_ledger(spark, tables_dir))
+
+
+def most_frequent_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return adhoc.most_frequent_merchants(unified_ledger(spark, tables_dir))
+
+
+def most_frequent_merchants_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return adhoc.most_frequent_merchants_approx(unified_ledger(spark, tables_dir))
+
+
+def spend_by_period(spark: SparkSession, tables_dir: str, grain="month", category=None) -> DataFrame:
+    return adhoc.spend_by_period(unified_ledger(spark, tables_dir), grain, category)
+
+
+def spend_by_merchant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return adhoc.spend_by_merchant(unified_ledger(spark, tables_dir))
+
+
+def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    monthly = monthly_summary(spark, tables_dir)
+    return adhoc.chart_series(monthly, "customer_id", "year_month", "expense")
+
+
+def period_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return adhoc.period_growth(spend_by_period(spark, tables_dir, "month"))
+
+
+def spending_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return adhoc.spending_rank(category_summary(spark, tables_dir))

@@ -9,7 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import adhoc, filters, insights, merchants, summaries
+from ledgerlens.operators import (
+    adhoc,
+    conversations,
+    filters,
+    insights,
+    merchants,
+    messages,
+    payloads,
+    profiles,
+    summaries,
+)
+from ledgerlens.session import read_table
 from ledgerlens.sources import ledger as ledger_source
 
 
@@ -194,3 +205,114 @@ def period_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spending_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return adhoc.spending_rank(category_summary(spark, tables_dir))
+
+
+def _chat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "chat_messages")
+
+
+def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.user_requests(_chat(spark, tables_dir))
+
+
+def enrich_with_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.enrich_with_profile(
+        _requests(spark, tables_dir), read_table(spark, tables_dir, "customer_profiles")
+    )
+
+
+def split_known_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.split_known_customers(_requests(spark, tables_dir), unified_ledger(spark, tables_dir))
+
+
+def clean_profile_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.clean_profile_notes(read_table(spark, tables_dir, "profile_updates"))
+
+
+def profile_memory_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.profile_memory_merge(
+        read_table(spark, tables_dir, "customer_profiles"),
+        read_table(spark, tables_dir, "profile_updates"),
+    )
+
+
+def recent_exchanges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conversations.recent_exchanges(_chat(spark, tables_dir))
+
+
+def conversation_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conversations.conversation_context(_chat(spark, tables_dir))
+
+
+def profile_refresh_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conversations.profile_refresh_candidates(_chat(spark, tables_dir))
+
+
+def token_usage(spark: SparkSession, tables_dir: str, encoding="cl100k_base") -> DataFrame:
+    return conversations.token_usage(_chat(spark, tables_dir), encoding)
+
+
+def extract_json_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.extract_json_payloads(read_table(spark, tables_dir, "model_responses"))
+
+
+def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.normalize_dates(read_table(spark, tables_dir, "model_responses"))
+
+
+def decode_json_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.decode_json_columns(read_table(spark, tables_dir, "destinations"))
+
+
+def detect_intent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return messages.detect_intent(_requests(spark, tables_dir), unified_ledger(spark, tables_dir))
+
+
+def extract_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return messages.extract_keywords(_requests(spark, tables_dir))
+
+
+def extract_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return messages.extract_topic(_requests(spark, tables_dir), unified_ledger(spark, tables_dir))
+
+
+def message_transaction_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return messages.message_transaction_search(
+        _requests(spark, tables_dir), unified_ledger(spark, tables_dir)
+    )
+
+
+def _served_insights(ledger: DataFrame) -> DataFrame:
+    rollup = summaries.ledger_rollup(ledger)
+    feed = insights.insight_feed(ledger, rollup)
+    return messages.trimmed_insights(feed, insights.insight_narratives(feed))
+
+
+def relevant_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ledger = unified_ledger(spark, tables_dir)
+    return messages.relevant_insights(_requests(spark, tables_dir), _served_insights(ledger))
+
+
+def message_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ledger = unified_ledger(spark, tables_dir)
+    rollup = summaries.ledger_rollup(ledger)
+    requests = _requests(spark, tables_dir)
+    served = _served_insights(ledger)
+    return messages.message_context(
+        requests,
+        messages.detect_intent(requests, ledger),
+        merchants.rank_merchants_by_category(rollup),
+        merchants.rank_merchants_by_month(rollup),
+        messages.relevant_insights(requests, served),
+        summaries.customer_summary(rollup),
+        served,
+    )
+
+
+def suggested_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    responses = read_table(spark, tables_dir, "model_responses")
+    checked = payloads.extract_json_payloads(responses)
+    return messages.suggested_actions(
+        conversations.exchanges(_chat(spark, tables_dir)),
+        messages.latest_valid_choices(responses, checked),
+    )

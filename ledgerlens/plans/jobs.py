@@ -8,6 +8,7 @@ hands it to the DataFrame functions in :mod:`ledgerlens.operators`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import (
     adhoc,
@@ -316,3 +317,85 @@ def suggested_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
         conversations.exchanges(_chat(spark, tables_dir)),
         messages.latest_valid_choices(responses, checked),
     )
+
+
+def spends_analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import reports
+
+    return reports.spends_analysis_report(_rollup(spark, tables_dir))
+
+
+def budget_overview_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import reports
+
+    return reports.budget_overview_report(_rollup(spark, tables_dir))
+
+
+def render_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import reports
+
+    ledger, rollup = _ledger_and_rollup(spark, tables_dir)
+    return reports.render_reports(
+        reports.spends_analysis_report(rollup),
+        reports.budget_overview_report(rollup),
+        merchants.top_merchants(merchants.rank_merchants_by_category(rollup), 3),
+        merchants.rank_merchants_by_month(rollup),
+        conversations.recent_exchanges(_chat(spark, tables_dir)),
+        reports.latest_transactions(ledger),
+    )
+
+
+def transaction_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans.search import transaction_search_job as search
+
+    return search(
+        _requests(spark, tables_dir),
+        read_table(spark, tables_dir, "model_responses"),
+        unified_ledger(spark, tables_dir),
+    )
+
+
+def ledger_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write L and the quarantine under ``out_dir`` (a new run folder by default); return L."""
+    from ledgerlens.plans.batch import ingest
+    from ledgerlens.session import run_dir
+
+    return ingest(spark, tables_dir, out_dir or run_dir(spark, "ledger_ingest"))
+
+
+def summary_batch_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the nightly pipeline into ``out_dir`` (a new run folder by default); return status rows."""
+    from ledgerlens.plans.batch import summary_batch_job as run
+    from ledgerlens.session import run_dir
+
+    return run(spark, tables_dir, out_dir or run_dir(spark, "summary_batch_job"))
+
+
+def summaries_reload(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the pipeline (unless ``out_dir`` already holds its output) and reload the insights."""
+    from ledgerlens.plans.batch import summaries_reload as reload
+    from ledgerlens.plans.batch import summary_batch_job as run
+    from ledgerlens.session import run_dir
+
+    if out_dir is None:
+        out_dir = run_dir(spark, "summary_batch_job")
+        run(spark, tables_dir, out_dir).count()
+    return reload(spark, out_dir)
+
+
+def monthly_summary_merge(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Store the file rows' monthly summary, upsert the database rows as a new batch, read back.
+
+    The batch is applied twice, as a retry after a stop would, to exercise
+    idempotence; the result equals the monthly summary of all of L.
+    """
+    from ledgerlens.plans import merge
+    from ledgerlens.session import run_dir
+
+    store = store or run_dir(spark, "monthly_summary_merge")
+    ledger = unified_ledger(spark, tables_dir)
+    merge.apply_batch(ledger.where(F.col("source") == "file"), store, "initial")
+    batch = ledger.where(F.col("source") == "database")
+    merge.apply_batch(batch, store, "database-1")
+    merge.apply_batch(batch, store, "database-1")
+    return merge.read_monthly_summary(spark, store)

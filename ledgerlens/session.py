@@ -13,13 +13,32 @@ from ledgerlens.schema import TABLES
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
+# Tables whose rows get per-row work (validation, regular expressions, fan-out joins).
+ROW_WORK_TABLES = ("ledger_rows", "bank_transactions", "chat_messages", "model_responses")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large table arrives as many files and is already parallel; a table
+    stored as one or two row groups would otherwise run its per-row work in
+    one or two tasks. Round-robin keeps column pruning below the exchange,
+    so only the columns a query reads are moved.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table from a folder, with its declared schema when known."""
     path = os.path.join(tables_dir, f"{name}.parquet")
     reader = spark.read
     if name in TABLES:
         reader = reader.schema(TABLES[name])
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    return spread(df) if name in ROW_WORK_TABLES else df
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -23,7 +23,7 @@ def canon(v):
             v = dict(zip(v["key"], v["value"]))
         return tuple(sorted((canon(k), canon(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(canon(x) for x in v)
+        return canon(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(canon(x) for x in v)
     return v

@@ -399,3 +399,7 @@ def monthly_summary_merge(spark: SparkSession, tables_dir: str, store: str | Non
     merge.apply_batch(batch, store, "database-1")
     merge.apply_batch(batch, store, "database-1")
     return merge.read_monthly_summary(spark, store)
+
+
+def merchant_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return merchants.merchant_name_variants(unified_ledger(spark, tables_dir))

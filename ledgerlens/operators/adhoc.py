@@ -79,11 +79,19 @@ def distinct_values(ledger: DataFrame, fields=None, limit: int = 20) -> DataFram
     )
 
 
-def distinct_values_approx(ledger: DataFrame, fields=None, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null values per field, from mergeable HyperLogLog++ sketches."""
+def distinct_values_approx(ledger: DataFrame, fields=None, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null values per field, from mergeable HyperLogLog sketches.
+
+    ``lg_config_k`` = 14 gives a relative standard error near 0.8%. The
+    per-task sketches are a few kilobytes each and merge in the final
+    aggregate, so the cost is one pass over the columns read.
+    """
     fields = fields or APPROX_FIELDS
     row = ledger.agg(
-        *[F.approx_count_distinct(F.col(f), rsd).alias(f) for f in fields]
+        *[
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.col(f).cast("string"), lg_config_k)).alias(f)
+            for f in fields
+        ]
     )
     stacked = F.explode(
         F.array(

@@ -86,3 +86,9 @@ def test_apply_filters_or_and_invalid(spark):
     assert filters.filter_amount(ledger, "greater_than", "abc").count() == 0
     with pytest.raises(ValueError):
         filters.filter_text(ledger, "currency", "contains", "aed")
+
+
+def test_distinct_estimate_of_empty_field_is_zero(spark):
+    ledger = jobs.unified_ledger(spark, ODD).where("source = 'file'")
+    got = {r.field: r.distinct_estimate for r in adhoc.distinct_values_approx(ledger).collect()}
+    assert got["merchant_logo"] == 0.0 and got["merchant_city"] == 0.0

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.llm.storage import table
 from ledgerlens.llm.words import _LOWER, batches, text_bytes
@@ -27,7 +28,7 @@ PENALTY = 4.0
 ROUNDS = 8
 
 UNKNOWN = "und"
-RESULT = "doc_id long, held_out boolean, lang_pred string, score double, languages array<string>, shares array<double>"
+FOUND = "lang_pred string, score double, languages array<string>, shares array<double>"
 
 _LETTER = _LOWER.copy()
 _LETTER[[c for c in range(128) if not chr(c).isalpha()]] = 0x20
@@ -128,10 +129,11 @@ def mixtures(grams: np.ndarray, owner: np.ndarray, texts: int, model: np.ndarray
 
 
 def identify(docs: DataFrame, languages: list[str], model: np.ndarray) -> DataFrame:
-    """For each row of ``docs`` its main language, that language's share, and all languages found.
+    """``docs`` with each text's main language, that language's share, and all languages found.
 
     A text that is null or has no letter is ``und`` with score 0, as is every
-    text when nothing was learnt. Rows with the same id are judged alone.
+    text when nothing was learnt. Rows with the same id are judged alone, and
+    columns of ``docs`` with the names of the new ones are replaced.
     """
     send = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -147,25 +149,19 @@ def identify(docs: DataFrame, languages: list[str], model: np.ndarray) -> DataFr
             sizes = (shares > 0).sum(axis=1)
             names = [[languages[k] for k in row[:n]] for row, n in zip(order.tolist(), sizes.tolist())]
             parts = [row[:n] for row, n in zip((-np.sort(-shares, axis=1)).astype(float).tolist(), sizes.tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    batch.column("held_out"),
-                    pa.array([x[0] if x else UNKNOWN for x in names], pa.string()),
-                    pa.array([min(1.0, x[0]) if x else 0.0 for x in parts], pa.float64()),
-                    pa.array(names, pa.list_(pa.string())),
-                    pa.array(parts, pa.list_(pa.float64())),
-                ],
-                names=["doc_id", "held_out", "lang_pred", "score", "languages", "shares"],
-            )
-
-    columns = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        held_out().alias("held_out"),
-        "text",
-        F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"),
-    )
-    return columns.mapInArrow(run, RESULT)
+            new = [
+                pa.array([x[0] if x else UNKNOWN for x in names], pa.string()),
+                pa.array([min(1.0, x[0]) if x else 0.0 for x in parts], pa.float64()),
+                pa.array(names, pa.list_(pa.string())),
+                pa.array(parts, pa.list_(pa.float64())),
+            ]
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + new, names=kept + added)
+
+    added = [field.split()[0] for field in FOUND.split(", ")]
+    kept = [c for c in docs.columns if c not in [*added, "has_letter"]]
+    schema = StructType([docs.schema[c] for c in kept] + StructType.fromDDL(FOUND).fields)
+    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
+    return docs.select(*kept, has_letter).mapInArrow(run, schema)
 
 
 def held_out() -> F.Column:
@@ -176,4 +172,7 @@ def held_out() -> F.Column:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learnt from labelled documents outside the held-out fifth."""
     docs = table(spark, tables_dir, "documents")
-    return identify(docs, *learn(docs.where(~held_out())))
+    languages, model = learn(docs.where(~held_out()))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    found = identify(texts, languages, model)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "languages", "shares")

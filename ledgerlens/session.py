@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -44,14 +45,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at shared storage and is only read here.
-    When it is unset (a laptop or a test run) a fresh local folder is created
-    and registered, so that checkpoints and written tables still have a home.
+    On a cluster this setting must name shared storage: a machine-local folder
+    would leave each executor with its own part of a written table, so its
+    absence is an error there. In local mode there is one machine, and a fresh
+    temporary folder serves when nothing is set.
     """
     conf_dir = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not conf_dir:
         conf_dir = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not conf_dir:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise ValueError(f"{CHECKPOINT_DIR_KEY} must name a shared folder when Spark runs on {master}")
         conf_dir = tempfile.mkdtemp(prefix="ledgerlens-")
         spark.conf.set(CHECKPOINT_DIR_KEY, conf_dir)
     if spark.sparkContext.getCheckpointDir() is None:

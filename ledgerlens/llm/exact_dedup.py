@@ -52,7 +52,10 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", bits: int = FILTER_BITS
     result. Columns of ``docs`` with the names of the new ones are replaced.
     """
     new = ["keep_id", "group_size", "kept"]
-    hashed = docs.drop(*new).withColumn("_bit", F.pmod(F.xxhash64("text_sha256"), F.lit(bits)))
+    docs = docs.drop(*new)
+    # One column holds the row, so that its names cannot clash with those used here.
+    whole = F.struct(*[F.col(c) for c in docs.columns]).alias("_doc")
+    hashed = docs.select(whole, "text_sha256", F.pmod(F.xxhash64("text_sha256"), F.lit(bits)).alias("_bit"))
     pages = saved(repeated_bits(hashed.select("_bit"), bits), "repeated_bits")
     tested = hashed.withColumn("_page", F.expr(f"_bit div {PAGE_BITS}")).join(F.broadcast(pages), "_page", "left")
     octet = F.conv(F.hex(F.expr(f"substring(_map, cast(_bit % {PAGE_BITS} div 8 as int) + 1, 1)")), 16, 10).cast("int")
@@ -60,18 +63,18 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", bits: int = FILTER_BITS
     tested = tested.withColumn("_octet", octet).withColumn("_hit", hit).drop("_map", "_page", "_octet", "_bit")
 
     alone = tested.where(~F.col("_hit")).withColumns(
-        {"keep_id": F.col(id_col), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
+        {"keep_id": F.col("_doc")[id_col], "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
     )
     again = saved(tested.where("_hit").withColumn("_row", F.monotonically_increasing_id()), "possibly_repeated")
-    first = F.min(F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.col("_row").alias("row")))
+    given = F.col("_doc")[id_col]
+    first = F.min(F.struct(given.isNull().alias("none"), given.alias("id"), F.col("_row").alias("row")))
     groups = saved(
         again.groupBy("text_sha256").agg(first.alias("_first"), F.count(F.lit(1)).alias("group_size")), "groups"
     )
     shared = again.join(groups, "text_sha256").withColumns(
         {"keep_id": F.col("_first.id"), "kept": F.col("_row") == F.col("_first.row")}
     )
-    columns = [c for c in docs.columns if c not in new] + new
-    return alone.select(*columns).unionByName(shared.select(*columns))
+    return alone.select("_doc.*", *new).unionByName(shared.select("_doc.*", *new))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -140,7 +140,7 @@ def identify(docs: DataFrame, languages: list[str], model: np.ndarray) -> DataFr
     def run(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches(found, "text"):
             grams, owner = text_grams(batch.column("text"))
-            known = batch.column("has_letter").to_numpy(zero_copy_only=False) & bool(languages)
+            known = batch.column(flag).to_numpy(zero_copy_only=False) & bool(languages)
             shares = np.zeros((len(batch), len(send.value)), np.float32)
             if len(grams):
                 shares = mixtures(grams, owner, len(batch), send.value)
@@ -158,9 +158,10 @@ def identify(docs: DataFrame, languages: list[str], model: np.ndarray) -> DataFr
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + new, names=kept + added)
 
     added = [field.split()[0] for field in FOUND.split(", ")]
-    kept = [c for c in docs.columns if c not in [*added, "has_letter"]]
+    kept = [c for c in docs.columns if c not in added]
+    flag = "has_letter" + "_" * max(map(len, docs.columns))  # longer than any column's name
     schema = StructType([docs.schema[c] for c in kept] + StructType.fromDDL(FOUND).fields)
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
+    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias(flag)
     return docs.select(*kept, has_letter).mapInArrow(run, schema)
 
 

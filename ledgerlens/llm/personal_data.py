@@ -170,17 +170,17 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     text = F.col(text_col)
     maybe = text.rlike("[0-9@]") | text.rlike("(?:token|secret|passw(?:or)?d|api[_-]?key) ?[=:]")
     values = F.when(maybe, F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
-    named = docs.drop("n_replaced").withColumn("_values", values)
+    docs = docs.drop("n_replaced")
+    # One column holds the row, so that its names cannot clash with those used here.
+    named = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("_doc"), values.alias("_values"))
+    text = F.col("_doc")[text_col]
     named = named.withColumn("_new", F.when(F.size("_values") > 0, F.transform("_values", lambda v: pseudonym(v, key))))
     between = F.split(text, ANY, -1)
     joined = F.array_join(F.zip_with(between, F.concat("_new", F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
     changed = F.size(F.filter(F.zip_with("_values", "_new", lambda a, b: a != b), lambda x: x))
-    return named.withColumns(
-        {
-            text_col: F.when(F.col("_new").isNotNull(), joined).otherwise(text),
-            "n_replaced": F.when(F.col("_new").isNotNull(), changed).otherwise(0),
-        }
-    ).drop("_values", "_new")
+    fresh = F.when(F.col("_new").isNotNull(), joined).otherwise(text).alias(text_col)
+    columns = [fresh if c == text_col else F.col("_doc")[c].alias(c) for c in docs.columns]
+    return named.select(*columns, F.when(F.col("_new").isNotNull(), changed).otherwise(0).alias("n_replaced"))
 
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str = "documents") -> DataFrame:

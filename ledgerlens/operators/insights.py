@@ -87,7 +87,7 @@ def analysis_months(rollup: DataFrame, cfg: InsightConfig = DEFAULT) -> DataFram
     """Each active month of each customer flagged latest, comparison or recent."""
     flagged = with_month_flags(rollup, cfg)
     m = flagged.groupBy("customer_id", "year_month").agg(
-        F.max(_in_scope(cfg)).alias("in_scope"),
+        F.coalesce(F.max(_in_scope(cfg)), F.lit(False)).alias("in_scope"),
         F.first("_latest").alias("_latest"),
         F.first("_comparison").alias("_comparison"),
         F.first("_recent").alias("_recent"),
@@ -194,6 +194,30 @@ def latest_months(rollup: DataFrame) -> DataFrame:
     )
 
 
+WHOLE = "decimal(38,0)"
+
+
+def _cents(amount: Column) -> Column:
+    return (amount * 100).cast(WHOLE)
+
+
+def _far_above(cents: Column) -> Column:
+    """Whether an amount exceeds its group's mean by more than two sample deviations.
+
+    Decided on whole cents, so equal amounts never count as above their mean.
+    With n rows, their sum S and sum of squares Q, the excess is ``n*c - S`` over n
+    and the variance ``(n*Q - S*S) / (n * (n-1))``. Only where 38 digits do not
+    hold the products do doubles decide.
+    """
+    n, total, squares = F.col("_n").cast(WHOLE), F.col("_sum"), F.col("_squares")
+    excess = F.try_subtract(F.try_multiply(n, cents), total).cast(WHOLE)
+    spread = F.try_subtract(F.try_multiply(n, squares), F.try_multiply(total, total)).cast(WHOLE)
+    left = F.try_multiply(F.try_multiply(excess, excess), (n - 1).cast(WHOLE))
+    right = F.try_multiply(F.try_multiply(n, F.lit(4).cast(WHOLE)), spread)
+    rough = cents.cast("double") / 100 > F.col("mean") + 2 * F.col("std")
+    return F.coalesce((excess > 0) & (left > right), rough)
+
+
 def anomaly_insights(
     ledger: DataFrame, rollup: DataFrame, cfg: InsightConfig = DEFAULT
 ) -> DataFrame:
@@ -212,17 +236,20 @@ def anomaly_insights(
         & F.col("year_month").isNotNull()
     )
     amount = F.col("transaction_amount").cast(DoubleType())
+    cents = _cents(F.col("transaction_amount"))
     stats = rows.groupBy("customer_id", "year_month", "transaction_category").agg(
         F.count(F.lit(1)).alias("_n"),
         F.avg(amount).alias("mean"),
         F.stddev_samp(amount).alias("std"),
+        F.sum(cents).alias("_sum"),
+        F.sum(F.try_multiply(cents, cents)).alias("_squares"),
     )
     latest = latest_months(rollup).withColumnRenamed("period", "year_month")
     groups = stats.join(latest, ["customer_id", "year_month"]).where(
         (F.col("_n") >= 3) & F.col("std").isNotNull()
     )
     flagged = rows.join(groups, ["customer_id", "year_month", "transaction_category"]).where(
-        amount > F.col("mean") + 2 * F.col("std")
+        _far_above(cents)
     )
     date_text = F.date_format("transaction_date", "yyyy-MM-dd")
     message = F.format_string(
@@ -477,7 +504,7 @@ def _insight_sql(expenses_only: bool = True) -> str:
     scope = "transaction_type = 'Expense'" if expenses_only else "TRUE"
     return LEDGER_SQL + f"""
 , mon AS (
-  SELECT customer_id, year_month, bool_or({scope}) AS in_scope
+  SELECT customer_id, year_month, coalesce(bool_or({scope}), false) AS in_scope
   FROM L WHERE year_month IS NOT NULL GROUP BY ALL
 ), ranked AS (
   SELECT *, max(year_month) OVER (PARTITION BY customer_id) AS latest,
@@ -521,7 +548,9 @@ def _insight_sql(expenses_only: bool = True) -> str:
 ), st AS (
   SELECT customer_id, transaction_category, count(*) AS n,
          avg(CAST(transaction_amount AS DOUBLE)) AS mean,
-         stddev_samp(CAST(transaction_amount AS DOUBLE)) AS std
+         stddev_samp(CAST(transaction_amount AS DOUBLE)) AS std,
+         sum(CAST(transaction_amount * 100 AS HUGEINT)) AS cents,
+         sum(CAST(transaction_amount * 100 AS HUGEINT) * CAST(transaction_amount * 100 AS HUGEINT)) AS squares
   FROM ar GROUP BY ALL
 ), anomaly_q AS (
   SELECT ar.customer_id, ar.transaction_category AS category, ar.year_month AS period,
@@ -532,7 +561,9 @@ def _insight_sql(expenses_only: bool = True) -> str:
                 CAST(ar.transaction_amount AS VARCHAR), coalesce(ar.merchant_name, 'an unknown merchant'),
                 strftime(ar.transaction_date, '%Y-%m-%d')) AS message
   FROM ar JOIN st USING (customer_id, transaction_category)
-  WHERE st.n >= 3 AND CAST(ar.transaction_amount AS DOUBLE) > st.mean + 2 * st.std
+  WHERE st.n >= 3 AND st.n * CAST(ar.transaction_amount * 100 AS HUGEINT) > st.cents
+    AND power(CAST(st.n * CAST(ar.transaction_amount * 100 AS HUGEINT) - st.cents AS HUGEINT), 2) * (st.n - 1)
+        > 4 * st.n * CAST(st.n * st.squares - st.cents * st.cents AS HUGEINT)
 ), rec AS (
   SELECT L.customer_id, L.merchant_name, list_sort(list_distinct(list(L.year_month))) AS periods
   FROM L JOIN am USING (customer_id, year_month)

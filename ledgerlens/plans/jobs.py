@@ -154,7 +154,7 @@ def filter_amount(spark: SparkSession, tables_dir: str, op="range", value=("100"
 
 
 def apply_filters(spark: SparkSession, tables_dir: str, spec=None, logic="AND") -> DataFrame:
-    return filters.apply_filters(unified_ledger(spark, tables_dir), spec or DEFAULT_SPEC, logic)
+    return filters.apply_filters(unified_ledger(spark, tables_dir), DEFAULT_SPEC if spec is None else spec, logic)
 
 
 def list_transactions(
@@ -338,10 +338,10 @@ def render_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.render_reports(
         reports.spends_analysis_report(rollup),
         reports.budget_overview_report(rollup),
-        merchants.top_merchants(merchants.rank_merchants_by_category(rollup), 3),
+        merchants.rank_merchants_by_category(rollup),
         merchants.rank_merchants_by_month(rollup),
         conversations.recent_exchanges(_chat(spark, tables_dir)),
-        reports.latest_transactions(ledger),
+        ledger,
     )
 
 

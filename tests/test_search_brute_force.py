@@ -12,7 +12,7 @@ from ledgerlens.session import read_table
 from tests.conftest import SMALL
 
 ISO = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})")
-DAY_MONTH = re.compile(r"([0-9]{1,2})(?:st|nd|rd|th)?[ -]?\b" + MONTH_WORD + r"\b(?:[ -]?([0-9]{4}))?")
+DAY_MONTH = re.compile(r"([0-9]{1,2})(?:(?:st|nd|rd|th)?[ -])?" + MONTH_WORD + r"\b(?:[ -]?([0-9]{4}))?")
 YM = re.compile(r"([0-9]{4}-[0-9]{2})")
 NAME = re.compile(r"\b" + MONTH_WORD + r"\b")
 CATS = re.compile("(" + "|".join(re.escape(w) for w in SEARCH_CATEGORIES) + ")")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
-from ledgerlens.llm.groups import runs, starts
+from ledgerlens.llm.groups import lowest_reached, runs, starts
 from ledgerlens.llm.storage import saved, table
 
 PROJECTIONS = 10
@@ -89,17 +89,9 @@ def _compare(found: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.Reco
             first = near.copy()
             for k in range(int(at[a])):
                 first &= hashed[:, None, k] != hashed[:, k]  # pairs that an earlier table counted
-            label = np.arange(b - a)
-            order = np.argsort(node[a:b])
-            label[order] = np.arange(b - a)
-            while True:
-                least = np.minimum(label, np.where(near, label, b - a).min(axis=1))
-                if (least == label).all():
-                    break
-                label = least
             linked = near.any(axis=1)
             out["u"].append(node[a:b][linked])
-            out["v"].append(node[a:b][order][label][linked])
+            out["v"].append(lowest_reached(near, node[a:b])[linked])
             out["n"].append((first @ weight[a:b])[linked])
         if out["u"]:
             yield pa.RecordBatch.from_pydict({k: np.concatenate(v).astype(np.int64) for k, v in out.items()})

@@ -33,3 +33,15 @@ def starts(table: pa.Table, keys: list[str]) -> np.ndarray:
     values = np.stack([table.column(k).to_numpy() for k in keys])
     changes = np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1
     return np.concatenate([[0], changes, [table.num_rows]])
+
+
+def lowest_reached(near: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """For each of ``nodes`` the smallest one that links lead to; ``near`` is a symmetric matrix of links."""
+    order = np.argsort(nodes)
+    label = np.empty(len(nodes), np.int64)
+    label[order] = np.arange(len(nodes))
+    while True:
+        least = np.minimum(label, np.where(near, label, len(nodes)).min(axis=1))
+        if (least == label).all():
+            return nodes[order][label]
+        label = least

@@ -1,14 +1,16 @@
 """Exact similarity join on word shingles through a token-group matrix.
 
-Texts with the same shingles count as one class. Classes that agree on min-hashes
-are tried against one leader each, which forms groups of linked classes without
-comparing all members with each other. A matrix then holds each group's shingles.
-A class can only link to a group of which it holds enough shingles: the matrix
-bounds that overlap from a class's rarest shingles alone, and only groups that
-qualify are opened to compare members exactly.
+Texts with the same shingles count as one class. Classes that agree on many
+min-hashes with a common leader form a group. Members of a group are compared
+in blocks, each pair of blocks in one task that returns one row for each linked
+member, so that a large family of near copies never becomes a table of pairs.
+A matrix then holds each group's shingles. A class can only link to another
+group if it holds enough of that group's shingles: the matrix bounds that
+overlap from a class's rarest shingles alone, and only groups that qualify are
+opened to compare members exactly.
 
 Two classes can only miss each other if they agree in none of the min-hash
-bands; at a similarity of 0.9 that happens to one pair in 10**8.
+bands; at the threshold that happens to one pair in 10**8.
 """
 
 from __future__ import annotations
@@ -21,11 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
+from ledgerlens.llm.groups import lowest_reached, runs, starts
 from ledgerlens.llm.storage import saved, table
 from ledgerlens.llm.words import batches, mix, shingle_hashes, word_hashes
 
-LEADERS = 3  # tried for each class; the matrix finds what they miss
 MISSED = 1e-8
+ALIKE = 3  # a class joins a leader's group if they agree in one of so many bands
+BLOCK_CLASSES = 500
+BLOCK_SHINGLES = 1 << 20  # 8 MB of shingles
+WIDTH = 4096
 
 
 def _bands(percent: int) -> int:
@@ -107,6 +113,57 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return sided.select("u", "v", "a", "b").mapInArrow(run, "u long, v long")
 
 
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of ``sets`` share, by products of a 0/1 matrix, some columns at a time."""
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    shared = held[column] > 1
+    row, column = row[shared], (np.cumsum(held > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    out = np.zeros((len(sets), len(sets)))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, WIDTH):
+        a, b = np.searchsorted(column, [first, first + WIDTH])
+        part = np.zeros((len(sets), min(WIDTH, int(column[-1]) + 1 - first)), np.float32)
+        part[row[a:b], column[a:b] - first] = 1
+        out += part @ part.T
+    return out
+
+
+def _compare_blocks(found: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """For each run of (group, x, y) its linked classes, each with the smallest class that its links lead to."""
+    keys = ["group", "x", "y"]
+    for rows in runs(found, keys):
+        bounds = starts(rows, keys)
+        nodes, tokens = rows.column("class").to_numpy(), rows.column("tokens")
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            if b - a < 2:
+                continue
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in tokens.slice(a, b - a)]
+            sizes = np.array([len(x) for x in sets])
+            common = _common(sets)
+            near = 100 * common >= percent * (sizes[:, None] + sizes - common)
+            np.fill_diagonal(near, False)
+            linked = near.any(axis=1)
+            lowest = lowest_reached(near, nodes[a:b])
+            yield pa.RecordBatch.from_pydict({"u": nodes[a:b][linked], "v": lowest[linked]})
+
+
+def group_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (u, v) that connect what is similar within each group of ``members`` (class, n, group).
+
+    A group is cut into blocks by its number of classes and of shingles, and each two blocks meet once.
+    """
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_CLASSES, F.sum("n") / BLOCK_SHINGLES))
+    full = members.groupBy("group").agg(F.count(F.lit(1)).alias("classes"), blocks.alias("blocks"))
+    full = saved(full.where("classes > 1").select("group", "blocks"), "full_groups")
+    dealt = members.join(full, "group").withColumn("block", F.pmod(F.xxhash64("class"), "blocks"))
+    dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    dealt = dealt.select("class", "group", F.least("block", "with").alias("x"), F.greatest("block", "with").alias("y"))
+    met = dealt.join(sets, "class").repartition("group", "x", "y").sortWithinPartitions("group", "x", "y")
+    return met.mapInArrow(lambda found: _compare_blocks(found, percent), "u long, v long")
+
+
 def _numbers(tokens: pa.Array) -> pa.Array:
     bounds = np.concatenate([[0], np.cumsum([len(x.as_buffer()) // 8 for x in tokens])]).astype(np.int32)
     data = b"".join(x.as_buffer() for x in tokens)
@@ -171,25 +228,25 @@ def shingle_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     led = saved(led.select("key", "leader"), "leaders")
     tried = keyed.join(led, "key").groupBy("class", "leader").agg(F.count(F.lit(1)).alias("bands"))
     tried = saved(tried, "tried")
-    near = tried.where("class <> leader").groupBy("class").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("bands", "leader")), asc=False), 1, LEADERS).alias("best")
-    )
-    near = near.select(F.col("class").alias("u"), F.explode("best.leader").alias("v"))
+    # The leader with most bands in common; leaders have smaller ids than their classes, so this makes trees.
+    alike = tried.where((F.col("class") != F.col("leader")) & (F.col("bands") * ALIKE >= _bands(percent)))
+    best = alike.groupBy("class").agg(F.max(F.struct("bands", "leader")).alias("best"))
+    groups = saved(components(best.select(F.col("class").alias("u"), F.col("best.leader").alias("v"))), "groups")
 
     active = classes.join(tried.select("class").distinct(), "class").select("doc_id", F.col("class").alias("wanted"))
     texts = docs.select("doc_id", "text").join(active.select("doc_id").distinct(), "doc_id")
     sets = shingle_sets(texts, size).join(active.select(F.col("wanted").alias("class")), "class").dropDuplicates(["class"])
     sets = saved(sets, "sets")
 
-    links = saved(similar_pairs(near, sets, percent), "links")
-    groups = saved(components(links), "groups")
     grouped = tried.select("class").distinct().join(groups.withColumnRenamed("node", "class"), "class", "left")
-    grouped = saved(grouped.select("class", F.coalesce("root", "class").alias("group")), "grouped")
+    grouped = grouped.select("class", F.coalesce("root", "class").alias("group"))
+    grouped = saved(grouped.join(classes.select("class", "n"), "class"), "grouped")
+    links = saved(group_links(grouped, sets, percent), "links")
     # Only bands that hold several groups can hide another link.
     banded = keyed.join(led, "key").join(grouped, "class")
     mixed = banded.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g <> h").select("key")
-    still = banded.join(saved(mixed, "mixed_bands"), "key").select("class", "group").distinct()
-    members = still.join(classes.select("class", "n"), "class").join(sets, "class").select("class", "n", "group", "tokens")
+    still = banded.join(saved(mixed, "mixed_bands"), "key").select("class", "n", "group").distinct()
+    members = still.join(sets, "class").select("class", "n", "group", "tokens")
     more = similar_pairs(_matrix_pairs(members, percent), sets, percent)
     roots = components(links.unionByName(more))
 

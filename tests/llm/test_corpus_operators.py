@@ -226,3 +226,22 @@ def test_pipeline_runs_through(spark, docs):
         assert small.columns == columns or name == "packing"
     assert sizes[0] > sizes[1] > sizes[2] > sizes[3] == sizes[4] <= sizes[5]
     assert corpus_pipeline.drop_near_copies(spark, spark.createDataFrame([], shape), ODD).count() == 0
+
+
+def test_large_family_of_similar_texts_equals_brute_force(spark):
+    # Variants of one text: most pairs are just too different to link, some are linked.
+    base, rows = words(60), []
+    for _ in range(700):
+        text = list(base)
+        for k in DRAW.sample(range(60), DRAW.choice([1, 2, 2, 3])):
+            text[k] = f"v{DRAW.randrange(10**6)}"
+        rows.append(" ".join(text))
+    sets = [{tuple(t[k : k + 3]) for k in range(58)} for t in map(str.split, rows)]
+    links = [
+        (a, b) for a in range(len(sets)) for b in range(a)
+        if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])
+    ]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = jaccard_join.shingle_components(docs, 3, 90).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == roots(len(rows), links)
+    assert len(set(roots(len(rows), links))) > 10

@@ -455,21 +455,20 @@ CALLS_TO_ACTION = {
 }
 
 
-def insight_narratives(feed: DataFrame) -> DataFrame:
-    """Templated narrative plus call to action for each insight (no model call)."""
+def with_narratives(feed: DataFrame) -> DataFrame:
+    """The feed with each insight's templated ``narrative`` and the ``call_to_action`` that ends it."""
     t = F.col("type")
     cta = (
         F.when(t.isin("trend", "anomaly", "budget_overrun"), CALLS_TO_ACTION["budget"])
         .when(t.isin("savings", "category_deepdive"), CALLS_TO_ACTION["deep_dive"])
         .otherwise("")
     )
-    return feed.select(
-        "customer_id",
-        "seq",
-        "type",
-        F.concat(F.col("message"), cta).alias("narrative"),
-        cta.alias("call_to_action"),
-    )
+    return feed.withColumns({"narrative": F.concat(F.col("message"), cta), "call_to_action": cta})
+
+
+def insight_narratives(feed: DataFrame) -> DataFrame:
+    """Templated narrative plus call to action for each insight (no model call)."""
+    return with_narratives(feed).select("customer_id", "seq", "type", "narrative", "call_to_action")
 
 
 DIGEST_PREFIX = "Summary of insights: "

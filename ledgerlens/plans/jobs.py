@@ -21,7 +21,7 @@ from ledgerlens.operators import (
     profiles,
     summaries,
 )
-from ledgerlens.session import read_table
+from ledgerlens.session import read_table, run_dir
 from ledgerlens.sources import ledger as ledger_source
 
 
@@ -67,8 +67,6 @@ def unified_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.session import read_table
-
     return ledger_source.ledger_rejects(read_table(spark, tables_dir, "ledger_rows"))
 
 
@@ -230,11 +228,13 @@ def clean_profile_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.clean_profile_notes(read_table(spark, tables_dir, "profile_updates"))
 
 
-def profile_memory_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.profile_memory_merge(
-        read_table(spark, tables_dir, "customer_profiles"),
-        read_table(spark, tables_dir, "profile_updates"),
-    )
+def profile_memory_merge(spark: SparkSession, tables_dir: str, snapshot: str | None = None) -> DataFrame:
+    """Merge proposed notes into the profiles, write the new snapshot and return it as written."""
+    stored = read_table(spark, tables_dir, "customer_profiles")
+    merged = profiles.profile_memory_merge(stored, read_table(spark, tables_dir, "profile_updates"))
+    snapshot = snapshot or run_dir(spark, "profile_memory_merge")
+    profiles.write_profile_snapshot(merged, snapshot)
+    return spark.read.schema(merged.schema).parquet(snapshot)
 
 
 def recent_exchanges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,8 +285,7 @@ def message_transaction_search(spark: SparkSession, tables_dir: str) -> DataFram
 
 def _served_insights(ledger: DataFrame) -> DataFrame:
     rollup = summaries.ledger_rollup(ledger)
-    feed = insights.insight_feed(ledger, rollup)
-    return messages.trimmed_insights(feed, insights.insight_narratives(feed))
+    return messages.trimmed_insights(insights.with_narratives(insights.insight_feed(ledger, rollup)))
 
 
 def relevant_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,7 +357,6 @@ def transaction_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ledger_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write L and the quarantine under ``out_dir`` (a new run folder by default); return L."""
     from ledgerlens.plans.batch import ingest
-    from ledgerlens.session import run_dir
 
     return ingest(spark, tables_dir, out_dir or run_dir(spark, "ledger_ingest"))
 
@@ -366,7 +364,6 @@ def ledger_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 def summary_batch_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the nightly pipeline into ``out_dir`` (a new run folder by default); return status rows."""
     from ledgerlens.plans.batch import summary_batch_job as run
-    from ledgerlens.session import run_dir
 
     return run(spark, tables_dir, out_dir or run_dir(spark, "summary_batch_job"))
 
@@ -375,7 +372,6 @@ def summaries_reload(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Run the pipeline (unless ``out_dir`` already holds its output) and reload the insights."""
     from ledgerlens.plans.batch import summaries_reload as reload
     from ledgerlens.plans.batch import summary_batch_job as run
-    from ledgerlens.session import run_dir
 
     if out_dir is None:
         out_dir = run_dir(spark, "summary_batch_job")
@@ -386,18 +382,14 @@ def summaries_reload(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def monthly_summary_merge(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Store the file rows' monthly summary, upsert the database rows as a new batch, read back.
 
-    The batch is applied twice, as a retry after a stop would, to exercise
-    idempotence; the result equals the monthly summary of all of L.
+    The result equals the monthly summary of all of L.
     """
     from ledgerlens.plans import merge
-    from ledgerlens.session import run_dir
 
     store = store or run_dir(spark, "monthly_summary_merge")
     ledger = unified_ledger(spark, tables_dir)
     merge.apply_batch(ledger.where(F.col("source") == "file"), store, "initial")
-    batch = ledger.where(F.col("source") == "database")
-    merge.apply_batch(batch, store, "database-1")
-    merge.apply_batch(batch, store, "database-1")
+    merge.apply_batch(ledger.where(F.col("source") == "database"), store, "database-1")
     return merge.read_monthly_summary(spark, store)
 
 

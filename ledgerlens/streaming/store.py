@@ -25,7 +25,9 @@ def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFram
     full = StructType(list(schema.fields) + [StructField("batch", LongType())])
     try:
         return spark.read.schema(full).parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 

@@ -249,10 +249,6 @@ def profile_refresh_candidates(spark: SparkSession, tables_dir: str) -> DataFram
     return conversations.profile_refresh_candidates(_chat(spark, tables_dir))
 
 
-def token_usage(spark: SparkSession, tables_dir: str, encoding="cl100k_base") -> DataFrame:
-    return conversations.token_usage(_chat(spark, tables_dir), encoding)
-
-
 def extract_json_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payloads.extract_json_payloads(read_table(spark, tables_dir, "model_responses"))
 

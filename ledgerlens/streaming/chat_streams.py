@@ -1,4 +1,4 @@
-"""Streaming chat jobs: running token totals and each customer's latest exchanges.
+"""Streaming chat jobs: each customer's latest exchanges.
 
 Repeated deliveries are dropped by a streaming ``dropDuplicates`` on
 ``message_id`` whose state is checkpointed, so a copy is recognised however
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from ledgerlens.operators.conversations import exchanges, latest_exchanges, token_counts
+from ledgerlens.operators.conversations import exchanges, latest_exchanges
 from ledgerlens.schema import CHAT_MESSAGES
 from ledgerlens.streaming.ledger_streams import _run
-from ledgerlens.streaming.store import latest_groups, latest_rows, read_batches, write_batch
+from ledgerlens.streaming.store import latest_groups, read_batches, write_batch
 
 
 def chat_file_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -28,43 +28,6 @@ def chat_file_stream(spark: SparkSession, source_dir: str, files_per_batch: int
     )
 
 
-USAGE = StructType(
-    [
-        StructField("customer_id", StringType()),
-        StructField("session_id", StringType()),
-        StructField("role", StringType()),
-        StructField("messages", LongType()),
-        StructField("tokens", LongType()),
-    ]
-)
-
-
-def token_usage_stream(
-    spark: SparkSession,
-    source_dir: str,
-    out_dir: str,
-    checkpoint: str,
-    encoding="cl100k_base",
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Running messages and tokens per customer, session and role, each message once."""
-    unique = chat_file_stream(spark, source_dir).dropDuplicates(["message_id"])
-    counted = token_counts(unique, encoding)
-    agg = counted.groupBy("customer_id", "session_id", "role").agg(
-        F.count(F.lit(1)).alias("messages"), F.sum("tokens").cast("bigint").alias("tokens")
-    )
-    writer = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(lambda b, i: write_batch(b, out_dir, i))
-        .option("checkpointLocation", checkpoint)
-    )
-    return _run(writer, available_now)
-
-
-def read_token_usage(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_rows(read_batches(spark, out_dir, USAGE), ["customer_id", "session_id", "role"])
-
-
 def conversation_memory_stream(
     spark: SparkSession,
     source_dir: str,

@@ -50,20 +50,10 @@ def test_ingest_and_monthly_streams(spark, tmp_path):
     assert bag(got, want.columns) == bag(want, want.columns)
 
 
-def test_conversation_memory_and_token_streams(spark, tmp_path):
+def test_conversation_memory_stream(spark, tmp_path):
     chat = read_table(spark, ODD, "chat_messages")
     out = deliver_in_two_runs(
         chat, tmp_path / "memory", lambda s, o, c: chat_streams.conversation_memory_stream(spark, s, o, c)
     )
     want = conversations.recent_exchanges(chat)
     assert bag(chat_streams.read_conversation_memory(spark, out), want.columns) == bag(want, want.columns)
-
-    class Bytes:
-        def encode_ordinary(self, text):
-            return list(text.encode("utf-8"))
-
-    out = deliver_in_two_runs(
-        chat, tmp_path / "tokens", lambda s, o, c: chat_streams.token_usage_stream(spark, s, o, c, Bytes)
-    )
-    want = conversations.token_usage(chat, Bytes)
-    assert bag(chat_streams.read_token_usage(spark, out), want.columns) == bag(want, want.columns)

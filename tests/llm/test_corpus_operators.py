@@ -169,6 +169,13 @@ def test_repeated_passages(spark, docs, empty):
     assert repeated_passages.repeated_passages(empty).count() == 0
 
 
+def test_two_passages_shared_by_the_same_documents(spark):
+    first, second = words(100), words(60)
+    rows = [(k, " ".join(first + words(100) + second)) for k in range(2)]
+    got = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["start"], r["words"]) for r in got} == {(k, *span) for k in range(2) for span in ((0, 100), (200, 60))}
+
+
 def test_license_notices(spark, docs, empty):
     rows = [(k, " ".join(words(30)) + f" {n.upper()}!! " + " ".join(words(7 * k))) for k, n in enumerate(licenses.NOTICES.values())]
     rows.append((99, "a license to print money, licensed by nobody"))

@@ -21,7 +21,7 @@ from ledgerlens.llm.storage import table
 ROUNDS = 6
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}"
-SECRET = r"(?<=(?:token|secret|password|passwd|api[_-]?key) ?[=:] ?[\"']?)(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}"
+SECRET = r"(?<=(?i:token|secret|password|passwd|api[_-]?key) ?[=:] ?[\"']?)(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\d/-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![\d/-])"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])"
@@ -168,7 +168,7 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     to equal its value does not count.
     """
     text = F.col(text_col)
-    maybe = text.rlike("[0-9@]") | text.rlike("(?:token|secret|passw(?:or)?d|api[_-]?key) ?[=:]")
+    maybe = text.rlike("[0-9@]") | text.rlike("(?i:token|secret|passw(?:or)?d|api[_-]?key) ?[=:]")
     values = F.when(maybe, F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
     docs = docs.drop("n_replaced")
     # One column holds the row, so that its names cannot clash with those used here.

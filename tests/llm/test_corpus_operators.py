@@ -114,6 +114,13 @@ def test_pseudonyms(spark, docs, empty):
     assert personal_data.pseudonymise(empty, "k").count() == 0
 
 
+def test_secrets_after_key_words_in_any_case(spark):
+    # Invented secrets.
+    rows = [(k, f'{word}"QWERTYUIOPASDFGHJKL"') for k, word in enumerate(["TOKEN = ", "API_KEY=", "Password: ", "Secret=", "token="])]
+    got = personal_data.pseudonymise(spark.createDataFrame(rows, "doc_id int, text string"), "k").collect()
+    assert all(r["n_replaced"] == 1 and "QWERTY" not in r["text"] for r in got)
+
+
 def test_longest_conversations(spark):
     # Invented chat turns: 1 begins 2, 3 equals 2, 4 differs in its last turn.
     talk = ["hi", "hello", "how?", "so."]

@@ -25,7 +25,16 @@ SECRET = r"(?<=(?i:token|secret|password|passwd|api[_-]?key) ?[=:] ?[\"']?)(?<![
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\d/-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![\d/-])"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+#: Digits with single spaces or dashes between them, up to the next value of another kind.
+_GAP = f"[ -](?!{EMAIL}|{ADDRESS}|{DATE}|{PHONE})"
+CARD = rf"(?<!\d)(?=\d(?:(?:{_GAP})?\d){{12}})\d++(?:{_GAP}\d++)*+"
+#: How card numbers are grouped. Only these are looked for among other numbers.
+GROUPED = "|".join([
+    r"^\d{13,19}$",
+    r"^\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?:\1\d{3})?$",
+    r"^\d{4}[ -](?:\d{6}[ -]\d{4,5}|\d{5}[ -]\d{6}|\d{4}[ -]\d{5})$",
+    r"^(?:\d{6}[ -]\d{13}|\d{8}[ -]\d{8})$",
+])
 ANY = "|".join([EMAIL, SECRET, ADDRESS, DATE, PHONE, CARD])
 
 FIRST_DAY = "1900-01-01"
@@ -128,6 +137,30 @@ def _card(text: Column, key: str) -> Column:
     return F.concat(head, ((10 - check_sum(F.concat(F.regexp_replace(head, "[^0-9]", ""), F.lit("0")))) % 10).cast("string"))
 
 
+def _is_card(text: Column) -> Column:
+    """Whether digits with spaces or dashes are one valid card number."""
+    digits = F.regexp_replace(text, "[^0-9]", "")
+    return F.when(F.length(digits).between(13, 19), check_sum(digits) == 0).otherwise(False)
+
+
+def _parts(value: Column) -> Column:
+    """A found value as an array of itself, or, for numbers in a row, of the cards and what stands between them."""
+
+    def joined(parts: Column) -> Column:
+        """``parts`` with the longest card that ends them made one part."""
+        found = parts
+        for size in (3, 5, 7, 9):
+            last = F.array_join(F.slice(parts, -size, size), "")
+            card = F.when(F.size(parts) >= size, F.when(last.rlike(GROUPED), _is_card(last)))
+            found = F.when(card, F.concat(F.slice(parts, F.lit(1), F.size(parts) - size), F.array(last))).otherwise(found)
+        return found
+
+    pieces = F.regexp_extract_all(value, F.lit(r"\d+|[ -]"), F.lit(0))
+    none = F.array().cast("array<string>")
+    split = F.aggregate(pieces, none, lambda parts, piece: once(F.concat(parts, F.array(piece)), joined))
+    return F.when(value.rlike(r"^\d[\d -]{12,}$") & value.rlike("[ -]") & ~_is_card(value), split).otherwise(F.array(value))
+
+
 def _date(text: Column, layout: str, key: str) -> Column:
     """Another date of 1900 to 2099 in the same layout; null for what is no such date."""
     day = F.datediff(F.try_to_timestamp(text, F.lit(layout)).cast("date"), F.lit(FIRST_DAY).cast("date")).cast("long")
@@ -143,7 +176,6 @@ def _date(text: Column, layout: str, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value, or the value itself where validation fails."""
     octets = F.split(value, r"\.").cast("array<long>")
-    digits = F.regexp_replace(value, "[^0-9]", "")
     return (
         F.when(F.contains(value, F.lit("@")), _characters(value, _but_last(value, F.length(F.substring_index(value, ".", -1))), key))
         .when(
@@ -155,7 +187,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), F.coalesce(_date(value, "yyyy-MM-dd", key), value))
         .when(value.rlike(r"^\d\d/\d\d/\d{4}$"), F.coalesce(_date(value, "dd/MM/yyyy", key), value))
         .when(value.rlike(r"^(\+|\(|\d{3}-\d{3}-\d{4}$)"), _characters(value, _all_free(value), key))
-        .when(value.rlike(r"^[\d -]{13,}$"), F.when(check_sum(digits) == 0, _card(value, key)).otherwise(value))
+        .when(value.rlike(r"^[\d -]+$"), F.when(_is_card(value), _card(value, key)).otherwise(value))
         .otherwise(_characters(value, _all_free(value), key))
     )
 
@@ -169,15 +201,16 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     """
     text = F.col(text_col)
     maybe = text.rlike("[0-9@]") | text.rlike("(?i:token|secret|passw(?:or)?d|api[_-]?key) ?[=:]")
-    values = F.when(maybe, F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
+    values = F.when(maybe, F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), _parts))
     docs = docs.drop("n_replaced")
     # One column holds the row, so that its names cannot clash with those used here.
     named = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("_doc"), values.alias("_values"))
     text = F.col("_doc")[text_col]
-    named = named.withColumn("_new", F.when(F.size("_values") > 0, F.transform("_values", lambda v: pseudonym(v, key))))
+    named = named.withColumn("_new", F.when(F.size("_values") > 0, F.transform("_values", lambda parts: F.transform(parts, lambda v: pseudonym(v, key)))))
     between = F.split(text, ANY, -1)
-    joined = F.array_join(F.zip_with(between, F.concat("_new", F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
-    changed = F.size(F.filter(F.zip_with("_values", "_new", lambda a, b: a != b), lambda x: x))
+    whole = F.transform("_new", lambda parts: F.array_join(parts, ""))
+    joined = F.array_join(F.zip_with(between, F.concat(whole, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+    changed = F.size(F.filter(F.zip_with(F.flatten("_values"), F.flatten("_new"), lambda a, b: a != b), lambda x: x))
     fresh = F.when(F.col("_new").isNotNull(), joined).otherwise(text).alias(text_col)
     columns = [fresh if c == text_col else F.col("_doc")[c].alias(c) for c in docs.columns]
     return named.select(*columns, F.when(F.col("_new").isNotNull(), changed).otherwise(0).alias("n_replaced"))

@@ -121,6 +121,24 @@ def test_secrets_after_key_words_in_any_case(spark):
     assert all(r["n_replaced"] == 1 and "QWERTY" not in r["text"] for r in got)
 
 
+def test_cards_beside_other_numbers(spark):
+    # Well-known test card numbers and invented values around them.
+    card, amex = "4111 1111 1111 1111", "3782 822463 10005"
+    cases = [
+        (f"{card} 123", 1, " 123"), (f"{card} 12/27", 1, " 12/27"), (f"77 {card}", 1, "77 "), (f"1235 {card} 9", 1, "1235 "),
+        (f"{amex} 1234", 1, " 1234"), ("4111111111111111 123", 1, " 123"), (f"{card} {amex}", 2, " "), (f"{card} 2024-02-28", 2, " "),
+        (f"{card} 10.2.3.255", 2, " "), (f"{card} 555-123-4567", 2, " "), (f"{card} 12ab@example.com", 2, ".com"), ("12 15 18 22 31 44 58 61", 0, "12 15 18 22 31 44 58 61"),
+    ]
+    docs = spark.createDataFrame([(k, f"pay {c[0]}, then") for k, c in enumerate(cases)] + [(99, f"pay {card}, then")], "doc_id int, text string")
+    got = {r["doc_id"]: r for r in personal_data.pseudonymise(docs, "k").collect()}
+    alone = got[99]["text"][4:-6]
+    for k, (text, n, kept) in enumerate(cases):
+        new = got[k]["text"]
+        assert got[k]["n_replaced"] == n and kept in new, (text, new)
+        assert card not in new and amex not in new and "4111111111111111" not in new
+        assert card not in text or alone in new
+
+
 def test_longest_conversations(spark):
     # Invented chat turns: 1 begins 2, 3 equals 2, 4 differs in its last turn.
     talk = ["hi", "hello", "how?", "so."]

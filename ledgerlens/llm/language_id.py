@@ -121,8 +121,6 @@ def mixtures(grams: np.ndarray, owner: np.ndarray, texts: int, model: np.ndarray
             value -= (size - 1) * price[open_texts]
             better = value > best[open_texts]
             chosen[:, open_texts[better]], best[open_texts[better]] = shares[:, better], value[better]
-            if not better.any():
-                break
     out = np.zeros((texts, len(model)), np.float32)
     out[filled] = chosen.T
     return out

@@ -245,6 +245,21 @@ def test_languages_of_held_out_texts(spark, docs, empty):
     assert {r["lang_pred"] for r in language_id.identify(docs, *language_id.learn(empty)).collect()} == {"und"}
 
 
+def test_languages_do_not_depend_on_the_texts_beside():
+    # Made-up languages: three with 40 trigrams each, and one that has all of these and more, so it beats any two of the three.
+    draw = np.random.default_rng(3)
+    chance = np.full((4, language_id.GRAMS), 1e-7)
+    for k in range(3):
+        chance[k, 40 * k : 40 * k + 40] = 1 / 40
+    chance[3, :240] = 1 / 240
+    model = np.log(chance).astype(np.float32)
+    three, two = draw.integers(0, 120, 900), draw.integers(0, 80, 900)
+    alone = language_id.mixtures(three, np.zeros(900, int), 1, model)[0]
+    beside = language_id.mixtures(np.concatenate([three, two]), np.repeat([0, 1], 900), 2, model)
+    assert np.allclose(alone, beside[0], atol=1e-5)
+    assert (alone > 0).tolist() == [True, True, True, False] and (beside[1] > 0).tolist() == [True, True, False, False]
+
+
 def test_pipeline_runs_through(spark, docs):
     import corpus_pipeline
 

@@ -148,16 +148,18 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
-    """``doc_id`` and ``text`` of each row of ``encoded`` (``doc_id``, ``ids``); null ids give an empty text."""
+    """``encoded`` (``doc_id``, ``ids``) with the ``text`` that the ids stand for; null ids give an empty text."""
 
     def run(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in found:
             texts = [encoder(model).decode(ids or []) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
+            columns = [batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The piece ids of every document."""
-    return encode_pieces(table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """The piece ids of every document, and the text that they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return decode_pieces(encode_pieces(table(spark, tables_dir, "documents"), model), model)

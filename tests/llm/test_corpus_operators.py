@@ -23,7 +23,7 @@ from ledgerlens.llm import (
     repeated_passages,
 )
 from tests.compare import assert_same_rows
-from tests.conftest import ODD, SF, duck_for
+from tests.conftest import ODD, SF, SMALL, duck_for
 
 DRAW = random.Random(5)
 SCHEMA = "doc_id long, text string, lang string, keep_id string, _row int"
@@ -182,6 +182,16 @@ def test_pieces_equal_the_library(docs, texts, empty):
     assert pieces.encode_pieces(empty, path).count() == 0
 
 
+def test_document_pieces_hold_ids_and_decoded_text(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = pieces.PieceEncoder(path).model
+    source = {r["doc_id"]: r["text"] for r in spark.read.parquet(os.path.join(SMALL, "documents.parquet")).collect()}
+    got = pieces.document_pieces(spark, SMALL).collect()
+    assert len(got) == len(source)
+    for r in got:
+        assert r["ids"] == model.encode(source[r["doc_id"]] or "") and r["text"] == model.decode(r["ids"])
+
+
 def test_repeated_passages(spark, docs, empty):
     passage = words(60)
     fuzzy = passage[:20] + ["x"] + passage[21:40] + ["in", "between"] + passage[40:]

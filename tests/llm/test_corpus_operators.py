@@ -219,6 +219,46 @@ def test_license_notices(spark, docs, empty):
     assert licenses.find_notices(docs).count() == 0 and licenses.find_notices(empty).count() == 0
 
 
+def test_license_texts_and_headers(spark):
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+        "the following disclaimer in the documentation and/or other materials provided with the distribution. "
+    )
+    name = (
+        "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission. "
+    )
+    end = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES'
+    gnu = (
+        "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as "
+        "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+        'files (the "Software"), to deal in the Software without restriction'
+    )
+    either = "BSD-2-Clause OR BSD-3-Clause"
+    cases = [
+        (bsd + end, {either, "BSD-2-Clause"}), (bsd + name + end, {either, "BSD-3-Clause"}), (mit, {"MIT"}),
+        (gnu.format("program", "", "3"), {"GPL-3.0"}), (gnu.format("program", "", "2"), {"GPL-2.0"}),
+        (gnu.format("library", "Lesser ", "2.1"), {"LGPL-2.1"}), (gnu.format("library", "Lesser ", "3"), {"LGPL-3.0"}),
+        (gnu.format("program", "Affero ", "3"), {"AGPL-3.0"}),
+        (isc + ", provided that the above copyright notice and this permission notice appear in all copies.", {"ISC"}),
+        (isc + '. THE SOFTWARE IS PROVIDED "AS IS"', {"0BSD"}),
+        ("This is free and unencumbered software released into the public domain.", {"Unlicense"}),
+    ]
+    rows = [(k, " ".join(words(20 + k)) + f" {text} " + " ".join(words(20))) for k, (text, _) in enumerate(cases)]
+    rows += [(100 + k, text) for k, (_, text) in enumerate(licenses.PASSAGES)]
+    found = {}
+    for r in licenses.find_notices(spark.createDataFrame(rows, "doc_id int, text string")).collect():
+        found.setdefault(r["doc_id"], set()).add(r["license"])
+    assert {k: found.get(k) for k in range(len(cases))} == {k: want for k, (_, want) in enumerate(cases)}
+    assert [found.get(100 + k) for k in range(len(licenses.PASSAGES))] == [{name} for name, _ in licenses.PASSAGES]
+
+
 def test_packing_keeps_every_id_once(docs, texts, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)

@@ -4,22 +4,21 @@ import datetime as dt
 import re
 from collections import Counter
 
-from ledgerlens.functions.dates import MONTH_NAMES, MONTH_WORD
+import calendar
+from itertools import groupby
+
+import pytest
+
 from ledgerlens.functions.vocabulary import SEARCH_CATEGORIES
 from ledgerlens.operators.profiles import user_requests
 from ledgerlens.plans import jobs
 from ledgerlens.session import read_table
-from tests.conftest import SMALL
+from tests.conftest import ODD, SF, SMALL
 
 ISO = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})")
-DAY_MONTH = re.compile(r"([0-9]{1,2})(?:(?:st|nd|rd|th)?[ -])?" + MONTH_WORD + r"\b(?:[ -]?([0-9]{4}))?")
 YM = re.compile(r"([0-9]{4}-[0-9]{2})")
-NAME = re.compile(r"\b" + MONTH_WORD + r"\b")
 CATS = re.compile("(" + "|".join(re.escape(w) for w in SEARCH_CATEGORIES) + ")")
-
-
-def month_no(word):
-    return [m[:3] for m in MONTH_NAMES].index(word[:3]) + 1
+MONTHS = {name.lower(): n for names in (calendar.month_name, calendar.month_abbr) for n, name in enumerate(names) if n}
 
 
 def safe_date(y, m, d):
@@ -29,19 +28,53 @@ def safe_date(y, m, d):
         return None
 
 
+def parts_of(text):
+    """Runs of digits, of letters, and single other characters."""
+    kind = lambda c: "digit" if c in "0123456789" else "letter" if "a" <= c <= "z" else "other"
+    runs = [(k, "".join(g)) for k, g in groupby(text, kind)]
+    return [x for k, run in runs for x in (run if k == "other" else [run])]
+
+
+def word_ends(parts, at):
+    return at >= len(parts) or not (parts[at][0].isdigit() or parts[at][0] == "_")
+
+
+def named_day(text):
+    """(year or None, month, day) of the first day named in words, else None."""
+    parts = [*parts_of(text)]
+    for at, part in enumerate(parts):
+        if not part[0] in "0123456789" or len(part) > 2:
+            continue
+        after = at + 1
+        if after < len(parts) and parts[after] in ("st", "nd", "rd", "th"):
+            after += 1
+        if after < len(parts) and parts[after] in (" ", "-"):
+            after += 1
+        if after < len(parts) and parts[after] in MONTHS and word_ends(parts, after + 1):
+            year = parts[after + 2][:4] if after + 2 < len(parts) and parts[after + 1] in (" ", "-") else ""
+            return (year if len(year) == 4 and year.isdigit() else None), MONTHS[parts[after]], part
+    return None
+
+
+def named_month(text):
+    parts = parts_of(text)
+    for at, part in enumerate(parts):
+        if part in MONTHS and word_ends(parts, at + 1) and (at == 0 or word_ends(parts, at - 1)):
+            return MONTHS[part]
+    return None
+
+
 def wanted_rows(text, year, rows):
     t = text.lower()
     cat = CATS.search(t)
-    iso, dm = ISO.search(t), DAY_MONTH.search(t)
+    iso, dm = ISO.search(t), named_day(t)
     keep = rows
     if iso or dm:
-        day = safe_date(*iso.groups()) if iso else safe_date(
-            dm.group(3) or year, month_no(dm.group(2)), dm.group(1)
-        )
+        day = safe_date(*iso.groups()) if iso else safe_date(dm[0] or year, dm[1], dm[2])
         keep = [r for r in rows if day is not None and r.transaction_date == day]
     else:
-        ym, name = YM.search(t), NAME.search(t)
-        month = ym.group(1) if ym else f"{year:04d}-{month_no(name.group(1)):02d}" if name else None
+        ym, name = YM.search(t), named_month(t)
+        month = ym.group(1) if ym else f"{year:04d}-{name:02d}" if name else None
         if month is not None:
             keep = [r for r in rows if r.year_month == month]
     if cat:
@@ -49,17 +82,26 @@ def wanted_rows(text, year, rows):
     return keep
 
 
-def test_message_search_matches_rules(spark):
-    ledger = jobs.unified_ledger(spark, SMALL).collect()
+def test_named_days():
+    cases = {
+        "show 2025 march": None, "on 10th march": (None, 3, "10"), "3-may-2024 or 4 may": ("2024", 5, "3"),
+        "top 5 in may": None, "12 marches": None, "10june": (None, 6, "10"), "110 march": None,
+    }
+    assert {text: named_day(text) for text in cases} == cases
+
+
+@pytest.mark.parametrize("tables", [SMALL, SF, ODD])
+def test_message_search_matches_rules(spark, tables):
+    ledger = jobs.unified_ledger(spark, tables).collect()
     by_customer = {}
     for r in ledger:
         by_customer.setdefault(r.customer_id, []).append(r)
     got = Counter(
         (r.message_id, r.transaction_date, r.transaction_amount, r.merchant_name)
-        for r in jobs.message_transaction_search(spark, SMALL).collect()
+        for r in jobs.message_transaction_search(spark, tables).collect()
     )
     want = Counter()
-    for m in user_requests(read_table(spark, SMALL, "chat_messages")).collect():
+    for m in user_requests(read_table(spark, tables, "chat_messages")).collect():
         rows = by_customer.get(m.customer_id, [])
         dates = [r.transaction_date for r in rows if r.transaction_date is not None]
         year = min(dates).year if dates else 2025

@@ -1,11 +1,13 @@
 """Streams stopped midway and restarted from their checkpoints equal the batch results."""
 
+import datetime
 from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import conversations, summaries
+from ledgerlens.schema import CHAT_MESSAGES
 from ledgerlens.session import read_table
 from ledgerlens.sources.ledger import file_ledger
 from ledgerlens.streaming import chat_streams, ledger_streams
@@ -57,3 +59,22 @@ def test_conversation_memory_stream(spark, tmp_path):
     )
     want = conversations.recent_exchanges(chat)
     assert bag(chat_streams.read_conversation_memory(spark, out), want.columns) == bag(want, want.columns)
+
+
+def test_late_messages_break_and_repair_pairs(spark, tmp_path):
+    # Made-up chat turns; each list arrives as one file, and the stream restarts after each.
+    start = datetime.datetime(2025, 3, 1, 23, 59)
+    turn = lambda k, minute, role, session="s": (k, session, "c", start + datetime.timedelta(minutes=minute), role, f"t{k}")
+    deliveries = [
+        [turn(1, 0, "user"), turn(2, 2, "assistant"), turn(3, 5, "user"), turn(9, 1, "system")],
+        [turn(1, 0, "user"), turn(4, 1, "user")],  # a repeat, and a late message that breaks the pair (1, 2)
+        [turn(5, 6, "assistant"), turn(6, 4000, "user", "other"), turn(7, 4001, "assistant", "other")],
+        [turn(8, 4000.5, "user", "other"), turn(10, 5.5, "assistant")],
+        [turn(11, 4000.7, "system", "other"), turn(12, 5.2, "user")],
+    ]
+    landing, out, ckpt = (str(tmp_path / p) for p in ("landing", "out", "ckpt"))
+    for k in range(len(deliveries)):
+        spark.createDataFrame(deliveries[k], CHAT_MESSAGES).coalesce(1).write.mode("append").parquet(landing)
+        chat_streams.conversation_memory_stream(spark, landing, out, ckpt)
+        want = conversations.recent_exchanges(spark.createDataFrame(sum(deliveries[: k + 1], []), CHAT_MESSAGES))
+        assert bag(chat_streams.read_conversation_memory(spark, out), want.columns) == bag(want, want.columns)

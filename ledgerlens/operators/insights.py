@@ -19,8 +19,9 @@ from pyspark.sql.types import ArrayType, DateType, DoubleType, StringType
 
 from ledgerlens.functions.money import change_pct_r1
 from ledgerlens.functions.sqltext import change_pct_r1_sql
-from ledgerlens.operators.summaries import by_customer, is_expense, is_income
+from ledgerlens.operators.summaries import by_customer, category_rollup, is_expense, is_income
 from ledgerlens.schema import MONEY
+from ledgerlens.session import stored
 from ledgerlens.sources.ledger import LEDGER_SQL
 
 DETECTORS = (
@@ -85,7 +86,7 @@ def with_month_flags(rollup: DataFrame, cfg: InsightConfig = DEFAULT) -> DataFra
 
 def analysis_months(rollup: DataFrame, cfg: InsightConfig = DEFAULT) -> DataFrame:
     """Each active month of each customer flagged latest, comparison or recent."""
-    flagged = with_month_flags(rollup, cfg)
+    flagged = with_month_flags(category_rollup(rollup), cfg)
     m = flagged.groupBy("customer_id", "year_month").agg(
         F.coalesce(F.max(_in_scope(cfg)), F.lit(False)).alias("in_scope"),
         F.first("_latest").alias("_latest"),
@@ -108,7 +109,7 @@ def _money_text(c: Column) -> Column:
 
 def _change_measure(rollup: DataFrame, cfg: InsightConfig) -> DataFrame:
     """Per customer and category: latest-month sum against the comparison-month mean."""
-    rows = with_month_flags(rollup, cfg).where(
+    rows = with_month_flags(category_rollup(rollup), cfg).where(
         _in_scope(cfg) & F.col("transaction_category").isNotNull()
     )
     monthly = rows.groupBy(
@@ -242,11 +243,12 @@ def anomaly_insights(
         F.avg(amount).alias("mean"),
         F.stddev_samp(amount).alias("std"),
         F.sum(cents).alias("_sum"),
-        F.sum(F.try_multiply(cents, cents)).alias("_squares"),
+        F.try_sum(F.try_multiply(cents, cents)).alias("_squares"),
+        (F.min(cents) == F.max(cents)).alias("_all_equal"),
     )
     latest = latest_months(rollup).withColumnRenamed("period", "year_month")
     groups = stats.join(latest, ["customer_id", "year_month"]).where(
-        (F.col("_n") >= 3) & F.col("std").isNotNull()
+        (F.col("_n") >= 3) & F.col("std").isNotNull() & ~F.col("_all_equal")
     )
     flagged = rows.join(groups, ["customer_id", "year_month", "transaction_category"]).where(
         _far_above(cents)
@@ -282,11 +284,8 @@ def anomaly_insights(
 
 def recurring_insights(rollup: DataFrame, cfg: InsightConfig = DEFAULT) -> DataFrame:
     """Merchants paid in two or more of the customer's recent months."""
-    rows = with_month_flags(rollup, cfg).where(
-        _in_scope(cfg)
-        & F.col("merchant_name").isNotNull()
-        & F.array_contains("_recent", F.col("year_month"))
-    )
+    months = analysis_months(rollup, cfg).where("is_recent").select("customer_id", "year_month")
+    rows = rollup.where(_in_scope(cfg) & F.col("merchant_name").isNotNull()).join(months, ["customer_id", "year_month"])
     m = rows.groupBy("customer_id", "merchant_name").agg(
         F.array_sort(F.collect_set("year_month")).alias("periods")
     )
@@ -307,7 +306,7 @@ def recurring_insights(rollup: DataFrame, cfg: InsightConfig = DEFAULT) -> DataF
 
 def budget_overrun_insights(rollup: DataFrame, cfg: InsightConfig = DEFAULT) -> DataFrame:
     """Customers whose latest-month expenses exceed that month's income (all rows)."""
-    rows = rollup.where(F.col("year_month").isNotNull()).withColumn(
+    rows = category_rollup(rollup).where(F.col("year_month").isNotNull()).withColumn(
         "_latest", F.max("year_month").over(by_customer())
     )
     latest = F.col("year_month") == F.col("_latest")
@@ -338,7 +337,7 @@ def budget_overrun_insights(rollup: DataFrame, cfg: InsightConfig = DEFAULT) ->
 
 def top_category_insights(rollup: DataFrame, cfg: InsightConfig = DEFAULT) -> DataFrame:
     """The largest category of each customer's latest month; ties go to the smaller name."""
-    rows = with_month_flags(rollup, cfg).where(
+    rows = with_month_flags(category_rollup(rollup), cfg).where(
         _in_scope(cfg)
         & F.col("transaction_category").isNotNull()
         & (F.col("year_month") == F.col("_latest"))
@@ -431,21 +430,35 @@ def insight_feed(ledger: DataFrame, rollup: DataFrame, cfg: InsightConfig = DEFA
     feed = parts[0]
     for p in parts[1:]:
         feed = feed.unionByName(p)
-    w = Window.partitionBy("customer_id").orderBy(
-        F.col("_type_order").asc(),
-        F.col("category").asc_nulls_first(),
-        F.col("merchant").asc_nulls_first(),
-        F.col("_date").asc_nulls_first(),
-        F.col("amount").asc_nulls_first(),
-    )
-    feed = feed.withColumns(
+    return _numbered(stored(feed, "insights")).select(*[name for name, _ in FEED_COLUMNS])
+
+
+def _numbered(feed: DataFrame) -> DataFrame:
+    """Add ``seq``, group and ``actionable``.
+
+    A customer's insights are numbered in many tasks: those of one type,
+    category and beginning of the merchant's name stand together in the order,
+    so each such stretch is numbered alone, after the number of all before it.
+    """
+    feed = feed.withColumn("_stretch", F.struct("_type_order", "category", F.substring("merchant", 1, 2).alias("merchant")))
+    sizes = feed.groupBy("customer_id", "_stretch").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("customer_id").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(
+        F.col("customer_id").alias("_customer"), F.col("_stretch").alias("_start_of"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+    )
+    within = Window.partitionBy("customer_id", "_stretch").orderBy(
+        F.asc_nulls_first("merchant"), F.asc_nulls_first("_date"), F.asc_nulls_first("amount")
+    )
+    feed = feed.withColumn("_place", F.row_number().over(within))
+    feed = feed.join(starts, (F.col("customer_id") == F.col("_customer")) & (F.col("_stretch") == F.col("_start_of")))
+    return feed.withColumns(
         {
-            "seq": F.row_number().over(w).cast("int"),
+            "seq": (F.col("_before") + F.col("_place")).cast("int"),
             "insight_group": F.when(F.col("_type_order") < 3, "current").otherwise("overall"),
             "actionable": F.col("type") != "recurring",
         }
     )
-    return feed.select(*[name for name, _ in FEED_COLUMNS])
 
 
 CALLS_TO_ACTION = {

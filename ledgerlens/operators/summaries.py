@@ -1,14 +1,11 @@
 """Customer, monthly and category summaries.
 
 Everything here derives from :func:`ledger_rollup`: the ledger reduced once
-to ``(customer, month, type, category, merchant) -> exact sum, row count``
-and then hash-partitioned by customer. The reduction runs as a partial plus
-final aggregate, so a customer holding a large share of all rows is
-pre-aggregated on every executor before anything is shuffled; the second
-shuffle moves only the small rollup. Every function below is then an
-aggregate or window clustered by customer, so Spark reuses that one
-partitioning and plans no further exchange. Per-customer figures such as
-income or the active months are window values, not joins back.
+to ``(customer, month, type, category, merchant) -> exact sum, row count``.
+The reduction runs as a partial plus final aggregate, spread over all its keys,
+so a customer holding a large share of all rows never meets in one task. Figures
+that need a whole customer, such as the active months, are taken from rows that
+are reduced once more, to categories and months.
 """
 
 from __future__ import annotations
@@ -38,12 +35,18 @@ def by_customer():
 
 
 def ledger_rollup(ledger: DataFrame) -> DataFrame:
-    """L reduced to exact sums and row counts, then partitioned by customer."""
-    reduced = ledger.groupBy(*ROLLUP_KEYS).agg(
+    """L reduced to exact sums and row counts."""
+    return ledger.groupBy(*ROLLUP_KEYS).agg(
         F.sum("transaction_amount").alias("amount"),
         F.count(F.lit(1)).alias("rows"),
     )
-    return reduced.repartition("customer_id")
+
+
+def category_rollup(rollup: DataFrame) -> DataFrame:
+    """The rollup without merchants: a few rows for each month of a customer."""
+    return rollup.groupBy("customer_id", "year_month", "transaction_type", "transaction_category").agg(
+        F.sum("amount").alias("amount"), F.sum("rows").alias("rows")
+    )
 
 
 def is_income() -> Column:
@@ -121,20 +124,14 @@ def active_months(rollup: DataFrame) -> DataFrame:
 def _category_months(rollup: DataFrame) -> DataFrame:
     """Expense per customer, category and month, with customer-level window values."""
     return (
-        rollup.withColumns(
+        category_rollup(rollup)
+        .withColumns(
             {
                 "_income": F.sum(F.when(is_income(), F.col("amount"))).over(by_customer()),
                 "_months": month_list(),
             }
         )
         .where(is_expense() & F.col("transaction_category").isNotNull())
-        .groupBy("customer_id", "transaction_category", "year_month")
-        .agg(
-            F.sum("amount").alias("amount"),
-            F.sum("rows").alias("rows"),
-            F.first("_income").alias("_income"),
-            F.first("_months").alias("_months"),
-        )
     )
 
 

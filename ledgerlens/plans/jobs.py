@@ -21,7 +21,7 @@ from ledgerlens.operators import (
     profiles,
     summaries,
 )
-from ledgerlens.session import read_table, run_dir
+from ledgerlens.session import read_table, run_dir, stored
 from ledgerlens.sources import ledger as ledger_source
 
 
@@ -71,8 +71,9 @@ def ledger_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ledger_and_rollup(spark: SparkSession, tables_dir: str):
+    """L and its rollup, which is written once, as several branches read it."""
     ledger = ledger_source.load_ledger(spark, tables_dir)
-    return ledger, summaries.ledger_rollup(ledger)
+    return ledger, stored(summaries.ledger_rollup(ledger), "rollup")
 
 
 def analysis_months(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,7 +281,7 @@ def message_transaction_search(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def _served_insights(ledger: DataFrame) -> DataFrame:
-    rollup = summaries.ledger_rollup(ledger)
+    rollup = stored(summaries.ledger_rollup(ledger), "rollup")
     return messages.trimmed_insights(insights.with_narratives(insights.insight_feed(ledger, rollup)))
 
 

@@ -68,3 +68,10 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of a job."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/ledgerlens/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that what follows doesn't compute it again."""
+    path = f"{run_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -28,7 +28,7 @@ def _ledger(spark, amounts):
 
 @pytest.mark.parametrize(
     "amounts, found",
-    [(["0.10"] * 12, 0), (["33.33"] * 7, 0), (["1.00"] * 4 + ["900.00"], 0), (["1.00"] * 11 + ["900.00"], 1)],
+    [(["9000000000000000.00"] * 400, 0), (["0.10"] * 12, 0), (["33.33"] * 7, 0), (["1.00"] * 4 + ["900.00"], 0), (["1.00"] * 11 + ["900.00"], 1)],
 )
 def test_anomalies_are_decided_exactly(spark, amounts, found):
     ledger = _ledger(spark, amounts)

@@ -1,11 +1,13 @@
 """Plan shape: no Cartesian products or nested-loop joins, no Python in the core jobs,
-and the summaries shuffle the raw ledger only once."""
+and no customer whose merchants meet in one task."""
 
 import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlens.operators import merchants
 from ledgerlens.plans import jobs
 from tests.conftest import SMALL
 
@@ -42,6 +44,27 @@ def test_no_pairs_and_no_python(spark, name):
         assert bad not in plan, bad
 
 
-def test_merchant_stats_shuffle_count(spark):
-    plan = plan_text(jobs.merchant_category_stats(spark, SMALL))
-    assert plan.count("Exchange hashpartitioning") <= 2
+def hot_rollup(spark, merchants=6000):
+    """One customer with far more merchants than all others, many of them with equal spend."""
+    spend = F.when(F.col("id") % 3 == 0, F.lit(5)).otherwise(F.col("id") % 997 - 20).cast("decimal(18,2)")
+    hot = spark.range(merchants).select(
+        F.lit("hot").alias("customer_id"), F.lit("2025-01").alias("year_month"), F.lit("Expense").alias("transaction_type"),
+        F.lit("Travel").alias("transaction_category"), F.concat(F.lit("m"), "id").alias("merchant_name"), spend.alias("amount"),
+        F.lit(1).cast("long").alias("rows"),
+    )
+    few = hot.limit(5).withColumn("customer_id", F.lit("small"))
+    return hot.unionByName(few).unionByName(few.withColumn("merchant_name", F.lit(None).cast("string")).limit(1))
+
+
+@pytest.mark.parametrize("ranked", [merchants.rank_merchants_by_category, merchants.rank_merchants_by_month])
+def test_one_large_customer_is_ranked_by_several_tasks(spark, ranked):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = ranked(hot_rollup(spark)).withColumn("task", F.spark_partition_id()).where("customer_id = 'hot'").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len({r.task for r in found}) > 3
+    order = sorted(found, key=lambda r: (-r.total_spend, r.merchant_name))
+    assert [r["rank"] for r in order] == list(range(1, 6001))

@@ -164,6 +164,26 @@ def group_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return met.mapInArrow(lambda found: _compare_blocks(found, percent), "u long, v long")
 
 
+def _regrouped(grouped: DataFrame, keyed: DataFrame, bands: int) -> DataFrame:
+    """``grouped`` (class, n, group) with groups joined that belong to one family of near copies.
+
+    A large family has many leaders, so its classes first fall into several groups.
+    A group joins the smallest one that holds the keys of one of its classes in enough
+    bands. As groups grow they hold more keys; it ends when none joins another.
+    """
+    while True:
+        held = keyed.join(grouped, "class").select("class", "key", "group")
+        least = held.groupBy("key").agg(F.min("group").alias("first"), F.max("group").alias("last")).where("first <> last")
+        met = held.join(least.select("key", "first"), "key").where("group <> first")
+        met = met.groupBy("class", "group", "first").agg(F.count(F.lit(1)).alias("bands"))
+        joins = saved(met.where(F.col("bands") * ALIKE >= bands).select(F.col("group").alias("u"), F.col("first").alias("v")).distinct(), "joins")
+        if joins.isEmpty():
+            return grouped
+        roots = components(joins).withColumnRenamed("node", "group")
+        grouped = grouped.join(roots, "group", "left").select("class", "n", F.coalesce("root", "group").alias("group"))
+        grouped = saved(grouped, "grouped")
+
+
 def _numbers(tokens: pa.Array) -> pa.Array:
     bounds = np.concatenate([[0], np.cumsum([len(x.as_buffer()) // 8 for x in tokens])]).astype(np.int32)
     data = b"".join(x.as_buffer() for x in tokens)
@@ -240,7 +260,8 @@ def shingle_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
 
     grouped = tried.select("class").distinct().join(groups.withColumnRenamed("node", "class"), "class", "left")
     grouped = grouped.select("class", F.coalesce("root", "class").alias("group"))
-    grouped = saved(grouped.join(classes.select("class", "n"), "class"), "grouped")
+    grouped = saved(grouped.join(classes.select("class", "n"), "class").select("class", "n", "group"), "grouped")
+    grouped = _regrouped(grouped, keyed, _bands(percent))
     links = saved(group_links(grouped, sets, percent), "links")
     # Only bands that hold several groups can hide another link.
     banded = keyed.join(led, "key").join(grouped, "class")

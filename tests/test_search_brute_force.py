@@ -1,10 +1,9 @@
 """Message transaction search against a plain-Python reading of the same rules."""
 
+import calendar
 import datetime as dt
 import re
 from collections import Counter
-
-import calendar
 from itertools import groupby
 
 import pytest

@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ledgerlens.llm.words import _LOWER, span_hashes, text_bytes, word_spans
@@ -33,14 +34,8 @@ for _code in range(0x21, 0x7F):
         _KIND[_code] = 2
 
 
-class WordEncoder:
-    """Encodes texts as the tokenizer does with ``add_special_tokens=False``."""
-
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
-        self._forget()
+class RunEncoder:
+    """Ids of runs of text, each distinct run encoded once and remembered by its hash."""
 
     def _forget(self) -> None:
         self.known = np.zeros(PLACES, np.uint64)
@@ -49,7 +44,51 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
 
     def _encode_runs(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Encode distinct runs, append their ids, and give where each begins and its count."""
+        """The ids of distinct runs, one after another, and the count of each run's ids."""
+        raise NotImplementedError
+
+    def _run_ids(
+        self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all runs in order, and the bounds of each run's ids."""
+        if len(self.ids) > MOST_IDS:
+            self._forget()
+        place = (hashes & np.uint64(PLACES - 1)).astype(np.int64)
+        begin, count = self.begin[place], self.count[place].astype(np.int64)
+        new = np.flatnonzero((self.known[place] != hashes) | (count < 0))
+        if len(new):
+            distinct, first, each = np.unique(hashes[new], return_index=True, return_inverse=True)
+            at = new[first]
+            ids, own_count = self._encode_runs(raw, starts[at], ends[at])
+            own_begin = len(self.ids) + np.cumsum(own_count) - own_count
+            self.ids = np.concatenate([self.ids, ids])
+            begin[new], count[new] = own_begin[each], own_count[each]
+            self.known[place[at]], self.begin[place[at]], self.count[place[at]] = distinct, own_begin, own_count
+        total = np.concatenate([[0], np.cumsum(count)])
+        return self.ids[np.arange(total[-1]) + np.repeat(begin - total[:-1], count)], total
+
+
+class WordEncoder(RunEncoder):
+    """Encodes texts as the tokenizer does with ``add_special_tokens=False``.
+
+    A text that holds one of the vocabulary's special marks, such as an end
+    mark, goes to the tokenizer whole, which gives the mark its own id.
+    """
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self._forget()
+        probe = "Ab's,\n(c)  d_e 12 \u00c9t\u00e9"
+        apart = [i for run in [MARK, *probe.split()] for i in self._whole(run)]
+        self.mark = apart[0]
+        if self._whole(f"{MARK} {probe}") != apart or self.encode(pa.array([probe]))[0].tolist() != apart[1:]:
+            raise ValueError(f"{path} keeps white space or splits words by other rules than this encoder")
+
+    def _whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_runs(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         data = raw.tobytes()
         runs = [data[a:b].decode("utf-8", "replace") for a, b in zip(starts.tolist(), ends.tolist())]
         # One call takes many runs between marks: a call's own cost is several times that of a run.
@@ -67,25 +106,7 @@ class WordEncoder:
             own = [np.array(x.ids, np.uint32) for x in found[1:]]
             ids = np.insert(ids, np.repeat((np.cumsum(count) - count)[whole], [len(x) for x in own]), np.concatenate(own))
             count[whole] = [len(x) for x in own]
-        begin = len(self.ids) + np.cumsum(count) - count
-        self.ids = np.concatenate([self.ids, ids])
-        return begin, count
-
-    def _find(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the ids of each run begin, and their count; new runs are encoded and remembered."""
-        if len(self.ids) > MOST_IDS:
-            self._forget()
-        hashes = span_hashes(_LOWER[raw], starts, ends)
-        place = (hashes & np.uint64(PLACES - 1)).astype(np.int64)
-        begin, count = self.begin[place], self.count[place].astype(np.int64)
-        new = np.flatnonzero((self.known[place] != hashes) | (count < 0))
-        if len(new):
-            distinct, first, each = np.unique(hashes[new], return_index=True, return_inverse=True)
-            at = new[first]
-            own_begin, own_count = self._encode_runs(raw, starts[at], ends[at])
-            begin[new], count[new] = own_begin[each], own_count[each]
-            self.known[place[at]], self.begin[place[at]], self.count[place[at]] = distinct, own_begin, own_count
-        return begin, count
+        return ids, count
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and the bounds of each text's ids."""
@@ -100,10 +121,20 @@ class WordEncoder:
         cut = np.flatnonzero((kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)) + 1
         cut = cut[bounds[np.searchsorted(bounds, cut)] != cut]
         starts, ends = np.sort(np.concatenate([starts, cut])), np.sort(np.concatenate([ends, cut]))
-        begin, count = self._find(raw, starts, ends)
-        total = np.concatenate([[0], np.cumsum(count)])
-        ids = self.ids[np.arange(total[-1]) + np.repeat(begin - total[:-1], count)]
-        return ids, total[np.searchsorted(starts, bounds)]
+        ids, total = self._run_ids(raw, starts, ends, span_hashes(_LOWER[raw], starts, ends))
+        return self._with_special(texts, ids, total[np.searchsorted(starts, bounds)])
+
+    def _with_special(self, texts: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same ids and bounds, with texts that hold a special mark encoded whole."""
+        holds = np.zeros(len(texts), bool)
+        for mark in self.special:
+            holds |= pc.match_substring(texts, mark).fill_null(False).to_numpy(zero_copy_only=False)
+        if not holds.any():
+            return ids, bounds
+        each = np.split(ids, bounds[1:-1])
+        for k in np.flatnonzero(holds).tolist():
+            each[k] = np.array(self._whole(texts[k].as_py()), np.uint32)
+        return np.concatenate(each), np.concatenate([[0], np.cumsum([len(x) for x in each])]).astype(np.int64)
 
 
 @lru_cache(maxsize=1)

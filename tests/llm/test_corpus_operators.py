@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,6 +22,7 @@ from ledgerlens.llm import (
     personal_data,
     pieces,
     repeated_passages,
+    tokens,
 )
 from tests.compare import assert_same_rows
 from tests.conftest import ODD, SF, SMALL, duck_for
@@ -172,8 +174,9 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch):
 def test_pieces_equal_the_library(docs, texts, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     coder = pieces.PieceEncoder(path)
-    more = ["Hello world, it's   fine\n\n x", "日本語 ü 🎉 <s> <0x0A> ▁a ▁▁b", "\t\x00a", "a" * 50]
-    ids, bounds = coder.encode(more)
+    more = ["Hello world, it's   fine\n\n x", "日本語 ü 🎉 <s> <0x0A> ▁a ▁▁b", "\t\x00a", "a" * 50, "", " ", "é,\n 12.5"]
+    ids, bounds = coder.encode(pa.array(more))
+    assert coder.decode(ids, bounds).to_pylist() == [coder.model.decode(coder.model.encode(t)) for t in more]
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [coder.model.encode(t) for t in more]
     encoded = pieces.encode_pieces(docs, path)
     assert sorted(map(str, (r["ids"] for r in encoded.collect()))) == sorted(str(coder.model.encode(t or "")) for _, t in texts)
@@ -182,6 +185,14 @@ def test_pieces_equal_the_library(docs, texts, empty):
     assert pieces.encode_pieces(empty, path).count() == 0
 
 
+def test_decoding_any_ids_equals_the_library():
+    coder = pieces.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    lists = [[0, 1, 2, 5, 300], [], [0], [29871, 263], [263, 263], [200, 230, 263], [1, 263], [13, 263]]
+    bounds = np.cumsum([0, *map(len, lists)])
+    ids = np.array([i for own in lists for i in own])
+    assert coder.decode(ids, bounds).to_pylist() == [coder.model.decode(own) for own in lists]
+
+
 def test_document_pieces_hold_ids_and_decoded_text(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = pieces.PieceEncoder(path).model
@@ -259,6 +270,16 @@ def test_license_texts_and_headers(spark):
     assert [found.get(100 + k) for k in range(len(licenses.PASSAGES))] == [{name} for name, _ in licenses.PASSAGES]
 
 
+def test_special_marks_in_texts_get_their_own_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["a <|endoftext|> B", None, "c <|ENDOFTEXT|>", "<|startoftext|>", "plain, text", ""]
+    ids, bounds = tokens.WordEncoder(path).encode(pa.array(texts))
+    want = [Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == want and 49407 in want[0]
+    with pytest.raises(ValueError):
+        tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def test_packing_keeps_every_id_once(docs, texts, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import (
     adhoc,
+    answers,
     conversations,
     filters,
     insights,
@@ -315,6 +316,13 @@ def suggested_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def answer_fact_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every amount stated in a logged answer, and where among the customer's own figures it was found."""
+    texts = read_table(spark, tables_dir, "message_texts")
+    stated = stored(answers.stated_amounts(texts, _chat(spark, tables_dir)), "stated_amounts")
+    return answers.answer_fact_check(stated, unified_ledger(spark, tables_dir))
+
+
 def spends_analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerlens.operators import reports
 

@@ -98,6 +98,14 @@ MODEL_RESPONSES = _struct(
     ("raw", StringType()),
 )
 
+MESSAGE_TEXTS = _struct(
+    ("text_id", LongType()),
+    ("message_id", LongType()),
+    ("ts", TimestampNTZType()),
+    ("task", StringType()),
+    ("text", StringType()),
+)
+
 DESTINATIONS = _struct(
     ("destination_id", StringType()),
     ("city", StringType()),
@@ -115,5 +123,6 @@ TABLES = {
     "profile_updates": PROFILE_UPDATES,
     "chat_messages": CHAT_MESSAGES,
     "model_responses": MODEL_RESPONSES,
+    "message_texts": MESSAGE_TEXTS,
     "destinations": DESTINATIONS,
 }

@@ -1,9 +1,9 @@
 """Exact copies of whole texts, found in two passes with a Bloom filter.
 
-The first pass hashes every text to one bit of a fixed-size filter and keeps
-the bits hit more than once. The second pass sends only rows on such a bit
-through a shuffle; all others are unique for certain and pass straight on,
-whatever else they carry.
+The first pass counts a 64-bit hash of every text and puts those that occur
+more than once into a filter, which is as large as their number asks for. The
+second pass sends only rows that the filter holds through a shuffle; all
+others are unique for certain and pass straight on, whatever else they carry.
 """
 
 from __future__ import annotations
@@ -11,11 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import saved, table
+from ledgerlens.llm.storage import quoted, saved, table
 
-#: Bits of the filter: 8 MB. With many more texts than bits, more rows shuffle; the result stays the same.
-FILTER_BITS = 1 << 26
-PAGE_BITS = 32768  # of one value of Spark's bitmap functions
+#: Bits of one page of the filter, one value of Spark's bitmap functions. All bits of a hash lie in one page.
+PAGE_BITS = 32768
+#: Bits set for each hash, and bits of the filter for each hash in it: one unique row in 400 then shuffles needlessly.
+PROBES = 4
+BITS_A_HASH = 16
+#: The largest filter, 64 MB: enough for 33 million repeated texts. With more, more rows shuffle; the result stays the same.
+MOST_BITS = 1 << 29
 
 
 def normalised(text: Column) -> Column:
@@ -30,12 +34,26 @@ def normalised(text: Column) -> Column:
     return F.when(F.contains(spaced, F.lit("  ")), F.regexp_replace(spaced, " {2,}", " ")).otherwise(spaced)
 
 
-def repeated_bits(hashes: DataFrame, bits: int) -> DataFrame:
-    """Pages of a bitmap with the bits that more than one row of ``_bit`` hits; ``bits / 8`` bytes at most."""
-    twice = hashes.groupBy("_bit").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return twice.groupBy(F.expr(f"_bit div {PAGE_BITS}").alias("_page")).agg(
-        F.expr(f"bitmap_construct_agg(_bit % {PAGE_BITS})").alias("_map")
-    )
+def _probes(width: int) -> Column:
+    """The bits of ``_hash`` in its page, from parts of a second hash."""
+    second = F.xxhash64("_hash")
+    return F.array(*[F.pmod(F.shiftright(second, 15 * k), F.lit(width)) for k in range(PROBES)])
+
+
+def with_filter_hits(hashed: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
+    """``hashed`` with ``_hit``: false only where no other row has the same ``_hash``."""
+    counts = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = saved(counts.where("_n > 1").select("_hash"), "repeated_hashes")
+    wanted = min(most_bits, repeated.count() * BITS_A_HASH)
+    pages, width = max(1, -(-wanted // PAGE_BITS)), min(most_bits, PAGE_BITS)
+    page = F.pmod("_hash", F.lit(pages)).alias("_page")
+    bits = repeated.select(page, F.explode(_probes(width)).alias("_bit"))
+    # At most ``most_bits`` in all, which bounds the broadcast.
+    maps = saved(bits.groupBy("_page").agg(F.expr("bitmap_construct_agg(_bit)").alias("_map")), "filter")
+    tested = hashed.withColumns({"_page": F.pmod("_hash", F.lit(pages)), "_bits": _probes(width)})
+    octet = "cast(conv(hex(substring(_map, cast(bit div 8 as int) + 1, 1)), 16, 10) as int)"
+    hit = F.expr(f"_map is not null and forall(_bits, bit -> (shiftright({octet}, cast(bit % 8 as int)) & 1) = 1)")
+    return tested.join(F.broadcast(maps), "_page", "left").withColumn("_hit", hit).drop("_page", "_bits", "_map")
 
 
 def with_fingerprint(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -43,24 +61,20 @@ def with_fingerprint(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.withColumn("text_sha256", F.sha2(normalised(F.col(text_col)), 256))
 
 
-def mark_copies(docs: DataFrame, id_col: str = "doc_id", bits: int = FILTER_BITS) -> DataFrame:
+def mark_copies(docs: DataFrame, id_col: str = "doc_id", bits: int = MOST_BITS) -> DataFrame:
     """All rows and columns of ``docs``, which has ``text_sha256``, with ``keep_id``, ``group_size`` and ``kept``.
 
     Of rows with equal normalised texts the one with the smallest id stays; a
     row without id stays only if no other has one, and of rows with the same
     id one stays. A null text counts as empty. An empty table gives an empty
     result. Columns of ``docs`` with the names of the new ones are replaced.
+    ``bits`` bounds the filter's size.
     """
     new = ["keep_id", "group_size", "kept"]
     docs = docs.drop(*new)
     # One column holds the row, so that its names cannot clash with those used here.
-    whole = F.struct(*[F.col(c) for c in docs.columns]).alias("_doc")
-    hashed = docs.select(whole, "text_sha256", F.pmod(F.xxhash64("text_sha256"), F.lit(bits)).alias("_bit"))
-    pages = saved(repeated_bits(hashed.select("_bit"), bits), "repeated_bits")
-    tested = hashed.withColumn("_page", F.expr(f"_bit div {PAGE_BITS}")).join(F.broadcast(pages), "_page", "left")
-    octet = F.conv(F.hex(F.expr(f"substring(_map, cast(_bit % {PAGE_BITS} div 8 as int) + 1, 1)")), 16, 10).cast("int")
-    hit = F.coalesce(F.expr("shiftright(_octet, cast(_bit % 8 as int)) & 1") == 1, F.lit(False))
-    tested = tested.withColumn("_octet", octet).withColumn("_hit", hit).drop("_map", "_page", "_octet", "_bit")
+    whole = F.struct(*quoted(docs.columns)).alias("_doc")
+    tested = with_filter_hits(docs.select(whole, "text_sha256", F.xxhash64("text_sha256").alias("_hash")), bits)
 
     alone = tested.where(~F.col("_hit")).withColumns(
         {"keep_id": F.col("_doc")[id_col], "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlens.llm.storage import table
+from ledgerlens.llm.storage import quoted, table
 from ledgerlens.llm.words import _LOWER, batches, text_bytes
 
 #: Labelled documents a language is learnt from, about; chosen by a hash of their id.
@@ -136,9 +136,9 @@ def identify(docs: DataFrame, languages: list[str], model: np.ndarray) -> DataFr
     send = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches(found, "text"):
-            grams, owner = text_grams(batch.column("text"))
-            known = batch.column(flag).to_numpy(zero_copy_only=False) & bool(languages)
+        for batch in batches(found, text):
+            grams, owner = text_grams(batch.column(text))
+            known = batch.column("has_letter").to_numpy(zero_copy_only=False) & bool(languages)
             shares = np.zeros((len(batch), len(send.value)), np.float32)
             if len(grams):
                 shares = mixtures(grams, owner, len(batch), send.value)
@@ -153,14 +153,16 @@ def identify(docs: DataFrame, languages: list[str], model: np.ndarray) -> DataFr
                 pa.array(names, pa.list_(pa.string())),
                 pa.array(parts, pa.list_(pa.float64())),
             ]
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + new, names=kept + added)
+            yield pa.RecordBatch.from_arrays(batch.columns[: len(kept)] + new, names=kept + added)
 
     added = [field.split()[0] for field in FOUND.split(", ")]
     kept = [c for c in docs.columns if c not in added]
-    flag = "has_letter" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    # Columns go by their place, as Python functions don't take names with dots.
+    placed = [F.col(name).alias(f"c{k}") for k, name in enumerate(quoted(kept))]
+    text = f"c{kept.index('text')}"
     schema = StructType([docs.schema[c] for c in kept] + StructType.fromDDL(FOUND).fields)
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias(flag)
-    return docs.select(*kept, has_letter).mapInArrow(run, schema)
+    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
+    return docs.select(*placed, has_letter).mapInArrow(run, schema)
 
 
 def held_out() -> F.Column:

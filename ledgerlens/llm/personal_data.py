@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import table
+from ledgerlens.llm.storage import quoted, table
 
 ROUNDS = 6
 
@@ -204,7 +204,7 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     values = F.when(maybe, F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), _parts))
     docs = docs.drop("n_replaced")
     # One column holds the row, so that its names cannot clash with those used here.
-    named = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("_doc"), values.alias("_values"))
+    named = docs.select(F.struct(*quoted(docs.columns)).alias("_doc"), values.alias("_values"))
     text = F.col("_doc")[text_col]
     named = named.withColumn("_new", F.when(F.size("_values") > 0, F.transform("_values", lambda parts: F.transform(parts, lambda v: pseudonym(v, key)))))
     between = F.split(text, ANY, -1)

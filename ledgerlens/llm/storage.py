@@ -20,5 +20,10 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def quoted(names: list[str]) -> list[str]:
+    """Column names as Spark reads them in expressions, so that a dot in a name is part of it."""
+    return [f"`{name.replace('`', '``')}`" for name in names]
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))

@@ -96,6 +96,22 @@ def test_exact_copies(spark, docs, empty):
     assert exact_dedup.mark_copies(exact_dedup.with_fingerprint(empty)).count() == 0
 
 
+def test_few_unique_rows_pass_the_filter(spark):
+    ids = spark.range(300_000).selectExpr("xxhash64(if(id < 40000, id div 2, id)) _hash", "id < 40000 again")
+    got = exact_dedup.with_filter_hits(ids).groupBy("again").agg(F.count_if("_hit"), F.count("*")).collect()
+    hits = {r[0]: r[1:] for r in got}
+    assert hits[True] == (40_000, 40_000) and hits[False][0] < 0.01 * hits[False][1]
+
+
+def test_names_with_dots(spark):
+    rows = spark.createDataFrame([(1, "a b", 2), (3, "a  b", 4)], "doc_id long, text string, `x.y` int")
+    marked = exact_dedup.mark_copies(exact_dedup.with_fingerprint(rows)).collect()
+    assert sorted((r["doc_id"], r["x.y"], r["kept"]) for r in marked) == [(1, 2, True), (3, 4, False)]
+    assert sorted(r["x.y"] for r in personal_data.pseudonymise(rows, "k").collect()) == [2, 4]
+    found = language_id.identify(rows, [], np.zeros((0, language_id.GRAMS), np.float32)).collect()
+    assert sorted(r["x.y"] for r in found) == [2, 4]
+
+
 def test_pseudonyms(spark, docs, empty):
     # Invented personal data.
     found = ["+1 (743) 555-3824", "ab.c19@mail5.example.com", "4845168114407329", "10.2.3.255", "2024-02-29"]

@@ -17,18 +17,18 @@ from ledgerlens.llm.jaccard_join import shingle_components
 from ledgerlens.llm.language_id import UNKNOWN, held_out, identify, learn
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.personal_data import pseudonymise
-from ledgerlens.llm.storage import saved, table
+from ledgerlens.llm.storage import quoted, saved, table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language is found; a missing label is filled in."""
     found = identify(docs, *learn(docs.where(~held_out()))).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*quoted(docs.columns))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return mark_copies(with_fingerprint(docs)).where("kept").select(*docs.columns)
+    return mark_copies(with_fingerprint(docs)).where("kept").select(*quoted(docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,12 +39,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     groups = shingle_components(docs)
     stays = F.max(F.col("component_id") == F.col("doc_id")).alias("stays")
     dropped = saved(groups.groupBy("doc_id").agg(stays).where("not stays").select("doc_id"), "near_copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped, "doc_id", "left_anti").select(*quoted(docs.columns))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str, key: str = "documents") -> DataFrame:
     """All documents, with pseudonyms for personal data."""
-    return pseudonymise(docs, key).select(*docs.columns)
+    return pseudonymise(docs, key).select(*quoted(docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

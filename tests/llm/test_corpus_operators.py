@@ -108,7 +108,7 @@ def test_names_with_dots(spark):
     marked = exact_dedup.mark_copies(exact_dedup.with_fingerprint(rows)).collect()
     assert sorted((r["doc_id"], r["x.y"], r["kept"]) for r in marked) == [(1, 2, True), (3, 4, False)]
     assert sorted(r["x.y"] for r in personal_data.pseudonymise(rows, "k").collect()) == [2, 4]
-    found = language_id.identify(rows, [], np.zeros((0, language_id.GRAMS), np.float32)).collect()
+    found = language_id.identify(rows, [], np.zeros((1, language_id.GRAMS), np.float32)).collect()
     assert sorted(r["x.y"] for r in found) == [2, 4]
 
 

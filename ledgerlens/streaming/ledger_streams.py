@@ -30,11 +30,15 @@ from ledgerlens.sources.ledger import file_ledger, ledger_rejects
 from ledgerlens.streaming.store import latest_groups, latest_rows, read_batches, write_batch
 
 
-def ledger_file_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Arriving ledger files (all text columns), read with the declared schema."""
+def ledger_file_stream(spark: SparkSession, source_dir: str, bytes_per_batch: int = 2**30) -> DataFrame:
+    """Arriving ledger files (all text columns), read with the declared schema.
+
+    A micro-batch takes all files that have arrived, up to ``bytes_per_batch``,
+    so the number of batches follows the amount of data and not the number of files.
+    """
     return (
         spark.readStream.schema(LEDGER_ROWS)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(source_dir)
     )
 

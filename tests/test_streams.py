@@ -1,13 +1,15 @@
 """Streams stopped midway and restarted from their checkpoints equal the batch results."""
 
 import datetime
+import glob
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import conversations, summaries
-from ledgerlens.schema import CHAT_MESSAGES
+from ledgerlens.schema import CHAT_MESSAGES, LEDGER_ROWS
 from ledgerlens.session import read_table
 from ledgerlens.sources.ledger import file_ledger
 from ledgerlens.streaming import chat_streams, ledger_streams
@@ -78,3 +80,19 @@ def test_late_messages_break_and_repair_pairs(spark, tmp_path):
         chat_streams.conversation_memory_stream(spark, landing, out, ckpt)
         want = conversations.recent_exchanges(spark.createDataFrame(sum(deliveries[: k + 1], []), CHAT_MESSAGES))
         assert bag(chat_streams.read_conversation_memory(spark, out), want.columns) == bag(want, want.columns)
+
+
+LEDGER_STREAMS = {
+    "ledger": ledger_streams.ingest_stream,
+    "": ledger_streams.monthly_summary_stream,
+    "feed": ledger_streams.insight_feed_stream,
+}
+
+
+@pytest.mark.parametrize("store", LEDGER_STREAMS)
+def test_small_ledger_files_share_a_batch(spark, tmp_path, store):
+    rows = [("c", f"{k}-02-2025", "Expense", "3.50", "AED", "Shop", "Food", "Card") for k in range(1, 6)]
+    landing, out, ckpt = (str(tmp_path / p) for p in ("landing", "out", "ckpt"))
+    spark.createDataFrame(rows, LEDGER_ROWS).repartition(5).write.parquet(landing)
+    LEDGER_STREAMS[store](spark, landing, out, ckpt)
+    assert len(glob.glob(f"{out}/{store}/batch=*")) == 1

@@ -26,6 +26,7 @@ from pyspark.sql.types import (
 from ledgerlens.functions.money import r1, sum_if
 from ledgerlens.operators import insights, summaries
 from ledgerlens.schema import LEDGER, LEDGER_REJECTS, LEDGER_ROWS, MONEY
+from ledgerlens.session import stored
 from ledgerlens.sources.ledger import file_ledger, ledger_rejects
 from ledgerlens.streaming.store import latest_groups, latest_rows, read_batches, write_batch
 
@@ -148,10 +149,10 @@ def insight_feed_stream(
     def sink(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         write_batch(file_ledger(batch), ledger_root, batch_id)
-        stored = read_batches(session, ledger_root, LEDGER)
-        touched = stored.where(F.col("batch") == batch_id).select("customer_id").distinct()
-        rows = stored.drop("batch").join(touched, "customer_id", "left_semi")
-        rollup = summaries.ledger_rollup(rows)
+        history = read_batches(session, ledger_root, LEDGER)
+        touched = history.where(F.col("batch") == batch_id).select("customer_id").distinct()
+        rows = history.drop("batch").join(touched, "customer_id", "left_semi")
+        rollup = stored(summaries.ledger_rollup(rows), "rollup")
         write_batch(insights.insight_feed(rows, rollup, cfg), feed_root, batch_id)
         write_batch(touched, versions_root, batch_id)
 

@@ -58,10 +58,8 @@ def ingest_stream(
     """Validate arriving file rows; append L rows and rejects once per micro-batch."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         write_batch(file_ledger(batch), os.path.join(out_dir, "ledger"), batch_id)
         write_batch(ledger_rejects(batch), os.path.join(out_dir, "rejects"), batch_id)
-        batch.unpersist()
 
     writer = ledger_file_stream(spark, source_dir).writeStream.foreachBatch(sink).option(
         "checkpointLocation", checkpoint

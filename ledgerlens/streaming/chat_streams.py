@@ -84,10 +84,11 @@ class LatestExchanges(StatefulProcessor):
         return sorted(found, reverse=True)[: self.n]
 
 
-def chat_file_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def chat_file_stream(spark: SparkSession, source_dir: str, bytes_per_batch: int = 2**26) -> DataFrame:
+    """Arriving chat files, in batches of as many as ``bytes_per_batch`` holds: a task keeps a customer's part of one."""
     return (
         spark.readStream.schema(CHAT_MESSAGES)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(source_dir)
     )
 

@@ -96,3 +96,14 @@ def test_small_ledger_files_share_a_batch(spark, tmp_path, store):
     spark.createDataFrame(rows, LEDGER_ROWS).repartition(5).write.parquet(landing)
     LEDGER_STREAMS[store](spark, landing, out, ckpt)
     assert len(glob.glob(f"{out}/{store}/batch=*")) == 1
+
+
+def test_small_chat_files_share_a_batch(spark, tmp_path):
+    # Made-up chat turns, each in a file of its own.
+    turns = [(k, "s", "c", datetime.datetime(2025, 3, 1, 12, k), ("assistant", "user")[k % 2], f"t{k}") for k in range(1, 5)]
+    landing, out, ckpt = (str(tmp_path / p) for p in ("landing", "out", "ckpt"))
+    for turn in turns:
+        spark.createDataFrame([turn], CHAT_MESSAGES).coalesce(1).write.mode("append").parquet(landing)
+    chat_streams.conversation_memory_stream(spark, landing, out, ckpt)
+    assert len(glob.glob(f"{out}/memory/batch=*")) == 1
+    assert chat_streams.read_conversation_memory(spark, out).count() == 2

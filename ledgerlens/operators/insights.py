@@ -1,9 +1,8 @@
 """Rule-based insight detectors, the numbered insight feed, narratives and digest.
 
-All detectors but anomalies work on the customer-partitioned rollup: the
-customer's latest month and its comparison and recent months are window
-values (sorted month arrays) attached to every rollup row, so each detector
-is one aggregate clustered by customer. Anomalies need individual amounts:
+All detectors but anomalies work on the rollup. Which of a customer's months are
+the latest, comparison or recent ones is found on one row a month, and the
+detectors' sums join these few rows. Anomalies need individual amounts:
 per-group statistics are aggregated first (partial aggregation), restricted
 to each customer's latest month, and only then joined back to the ledger
 rows of those groups.
@@ -52,54 +51,26 @@ def _in_scope(cfg: InsightConfig) -> Column:
     return is_expense() if cfg.expenses_only else F.lit(True)
 
 
-def with_month_flags(rollup: DataFrame, cfg: InsightConfig = DEFAULT) -> DataFrame:
-    """Attach the customer's latest month and comparison and recent month arrays.
+def analysis_months(rollup: DataFrame, cfg: InsightConfig = DEFAULT) -> DataFrame:
+    """Each active month of each customer flagged latest, comparison or recent.
 
     The latest month is over rows of any type. Comparison months are up to
     ``comparison_months`` in-scope months before the last in-scope one;
     recent months are the last ``recurring_months`` in-scope months.
     """
-    w = by_customer()
-    scope = F.array_sort(
-        F.collect_set(F.when(_in_scope(cfg), F.col("year_month"))).over(w)
-    )
-    n = F.size("_scope")
-    comparison = F.slice(
-        "_scope", F.greatest(n - cfg.comparison_months, F.lit(1)),
-        F.least(n - 1, F.lit(cfg.comparison_months)),
-    )
-    recent = F.slice(
-        "_scope", F.greatest(n - cfg.recurring_months + 1, F.lit(1)),
-        F.least(n, F.lit(cfg.recurring_months)),
-    )
-    return (
-        rollup.where(F.col("year_month").isNotNull())
-        .withColumns({"_latest": F.max("year_month").over(w), "_scope": scope})
-        .withColumns(
-            {
-                "_comparison": F.when(n > 1, comparison).otherwise(F.array().cast("array<string>")),
-                "_recent": F.when(n > 0, recent).otherwise(F.array().cast("array<string>")),
-            }
-        )
-    )
-
-
-def analysis_months(rollup: DataFrame, cfg: InsightConfig = DEFAULT) -> DataFrame:
-    """Each active month of each customer flagged latest, comparison or recent."""
-    flagged = with_month_flags(category_rollup(rollup), cfg)
-    m = flagged.groupBy("customer_id", "year_month").agg(
-        F.coalesce(F.max(_in_scope(cfg)), F.lit(False)).alias("in_scope"),
-        F.first("_latest").alias("_latest"),
-        F.first("_comparison").alias("_comparison"),
-        F.first("_recent").alias("_recent"),
+    months = rollup.where(F.col("year_month").isNotNull()).groupBy("customer_id", "year_month")
+    months = months.agg(F.coalesce(F.bool_or(_in_scope(cfg)), F.lit(False)).alias("in_scope"))
+    latest_first = by_customer().orderBy(F.desc("in_scope"), F.desc("year_month"))
+    months = months.withColumns(
+        {"_place": F.row_number().over(latest_first), "_latest": F.max("year_month").over(by_customer())}
     )
-    return m.select(
+    return months.select(
         "customer_id",
         "year_month",
         "in_scope",
         (F.col("year_month") == F.col("_latest")).alias("is_latest"),
-        F.array_contains("_comparison", F.col("year_month")).alias("is_comparison"),
-        F.array_contains("_recent", F.col("year_month")).alias("is_recent"),
+        (F.col("in_scope") & F.col("_place").between(2, cfg.comparison_months + 1)).alias("is_comparison"),
+        (F.col("in_scope") & (F.col("_place") <= cfg.recurring_months)).alias("is_recent"),
     )
 
 
@@ -109,26 +80,20 @@ def _money_text(c: Column) -> Column:
 
 def _change_measure(rollup: DataFrame, cfg: InsightConfig) -> DataFrame:
     """Per customer and category: latest-month sum against the comparison-month mean."""
-    rows = with_month_flags(category_rollup(rollup), cfg).where(
-        _in_scope(cfg) & F.col("transaction_category").isNotNull()
-    )
-    monthly = rows.groupBy(
-        "customer_id", F.col("transaction_category").alias("category"), "year_month"
-    ).agg(
-        F.sum("amount").alias("amount"),
-        F.first("_latest").alias("_latest"),
-        F.first("_comparison").alias("_comparison"),
-    )
-    latest = F.col("year_month") == F.col("_latest")
-    in_comparison = F.array_contains("_comparison", F.col("year_month"))
+    months = analysis_months(rollup, cfg).where("is_latest or is_comparison").drop("in_scope", "is_recent")
+    monthly = (
+        rollup.where(_in_scope(cfg) & F.col("transaction_category").isNotNull())
+        .groupBy("customer_id", F.col("transaction_category").alias("category"), "year_month")
+        .agg(F.sum("amount").alias("amount"))
+        .join(months, ["customer_id", "year_month"])
+    )
     m = monthly.groupBy("customer_id", "category").agg(
-        F.first("_latest").alias("period"),
-        F.max(latest).alias("_has_current"),
-        F.sum(F.when(latest, F.col("amount"))).alias("_current"),
-        F.sum(F.when(in_comparison, F.col("amount"))).alias("_base_sum"),
-        F.count(F.when(in_comparison, F.lit(1))).alias("_base_months"),
+        F.max(F.when(F.col("is_latest"), F.col("year_month"))).alias("period"),
+        F.sum(F.when(F.col("is_latest"), F.col("amount"))).alias("_current"),
+        F.sum(F.when(F.col("is_comparison"), F.col("amount"))).alias("_base_sum"),
+        F.count_if("is_comparison").alias("_base_months"),
     )
-    m = m.where(F.col("_has_current") & (F.col("_base_months") >= 1) & (F.col("_base_sum") > 0))
+    m = m.where(F.col("period").isNotNull() & (F.col("_base_months") >= 1) & (F.col("_base_sum") > 0))
     return m.select(
         "customer_id",
         "category",
@@ -205,7 +170,8 @@ def _cents(amount: Column) -> Column:
 def _far_above(cents: Column) -> Column:
     """Whether an amount exceeds its group's mean by more than two sample deviations.
 
-    Decided on whole cents, so equal amounts never count as above their mean.
+    Doubles decide where the amount is clearly off the limit. Near it whole cents
+    do, so equal amounts never count as above their mean.
     With n rows, their sum S and sum of squares Q, the excess is ``n*c - S`` over n
     and the variance ``(n*Q - S*S) / (n * (n-1))``. Only where 38 digits do not
     hold the products do doubles decide.
@@ -215,8 +181,10 @@ def _far_above(cents: Column) -> Column:
     spread = F.try_subtract(F.try_multiply(n, squares), F.try_multiply(total, total)).cast(WHOLE)
     left = F.try_multiply(F.try_multiply(excess, excess), (n - 1).cast(WHOLE))
     right = F.try_multiply(F.try_multiply(n, F.lit(4).cast(WHOLE)), spread)
-    rough = cents.cast("double") / 100 > F.col("mean") + 2 * F.col("std")
-    return F.coalesce((excess > 0) & (left > right), rough)
+    amount, limit = cents.cast("double") / 100, F.col("mean") + 2 * F.col("std")
+    clear = F.abs(amount - limit) > 1e-6 * (F.abs(amount) + F.abs("mean") + F.col("std"))
+    exact = F.coalesce((excess > 0) & (left > right), amount > limit)
+    return F.when(clear, amount > limit).otherwise(exact)
 
 
 def anomaly_insights(
@@ -282,9 +250,14 @@ def anomaly_insights(
     )
 
 
-def recurring_insights(rollup: DataFrame, cfg: InsightConfig = DEFAULT) -> DataFrame:
-    """Merchants paid in two or more of the customer's recent months."""
-    months = analysis_months(rollup, cfg).where("is_recent").select("customer_id", "year_month")
+def recurring_insights(
+    rollup: DataFrame, cfg: InsightConfig = DEFAULT, categories: DataFrame | None = None
+) -> DataFrame:
+    """Merchants paid in two or more of the customer's recent months.
+
+    The months are taken from ``categories``, the rollup without merchants, when it is at hand.
+    """
+    months = analysis_months(rollup if categories is None else categories, cfg).where("is_recent").select("customer_id", "year_month")
     rows = rollup.where(_in_scope(cfg) & F.col("merchant_name").isNotNull()).join(months, ["customer_id", "year_month"])
     m = rows.groupBy("customer_id", "merchant_name").agg(
         F.array_sort(F.collect_set("year_month")).alias("periods")
@@ -306,18 +279,15 @@ def recurring_insights(rollup: DataFrame, cfg: InsightConfig = DEFAULT) -> DataF
 
 def budget_overrun_insights(rollup: DataFrame, cfg: InsightConfig = DEFAULT) -> DataFrame:
     """Customers whose latest-month expenses exceed that month's income (all rows)."""
-    rows = category_rollup(rollup).where(F.col("year_month").isNotNull()).withColumn(
-        "_latest", F.max("year_month").over(by_customer())
-    )
-    latest = F.col("year_month") == F.col("_latest")
-    m = rows.groupBy("customer_id").agg(
-        F.first("_latest").alias("period"),
-        F.coalesce(F.sum(F.when(latest & is_income(), F.col("amount"))), F.lit(0))
-        .cast(MONEY)
-        .alias("income"),
-        F.coalesce(F.sum(F.when(latest & is_expense(), F.col("amount"))), F.lit(0))
-        .cast(MONEY)
-        .alias("expense"),
+    monthly = rollup.where(F.col("year_month").isNotNull()).groupBy("customer_id", "year_month").agg(
+        F.sum(F.when(is_income(), F.col("amount"))).alias("income"),
+        F.sum(F.when(is_expense(), F.col("amount"))).alias("expense"),
+    )
+    latest = monthly.groupBy("customer_id").agg(F.max(F.struct("year_month", "income", "expense")).alias("_latest"))
+    m = latest.select(
+        "customer_id",
+        F.col("_latest.year_month").alias("period"),
+        *[F.coalesce(F.col(f"_latest.{c}"), F.lit(0)).cast(MONEY).alias(c) for c in ("income", "expense")],
     )
     message = F.format_string(
         "In %s your expenses of %s AED exceeded your income of %s AED.",
@@ -337,13 +307,11 @@ def budget_overrun_insights(rollup: DataFrame, cfg: InsightConfig = DEFAULT) ->
 
 def top_category_insights(rollup: DataFrame, cfg: InsightConfig = DEFAULT) -> DataFrame:
     """The largest category of each customer's latest month; ties go to the smaller name."""
-    rows = with_month_flags(category_rollup(rollup), cfg).where(
-        _in_scope(cfg)
-        & F.col("transaction_category").isNotNull()
-        & (F.col("year_month") == F.col("_latest"))
-    )
-    m = rows.groupBy("customer_id", F.col("transaction_category").alias("category")).agg(
-        F.first("_latest").alias("period"), F.sum("amount").cast(MONEY).alias("amount")
+    rows = rollup.where(_in_scope(cfg) & F.col("transaction_category").isNotNull())
+    m = (
+        rows.groupBy("customer_id", F.col("transaction_category").alias("category"), F.col("year_month").alias("period"))
+        .agg(F.sum("amount").cast(MONEY).alias("amount"))
+        .join(latest_months(rollup), ["customer_id", "period"])
     )
     w = Window.partitionBy("customer_id").orderBy(F.col("amount").desc(), F.col("category").asc())
     top = m.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") == 1)
@@ -416,15 +384,17 @@ def insight_feed(ledger: DataFrame, rollup: DataFrame, cfg: InsightConfig = DEFA
     """All enabled detectors in one feed, numbered per customer in detector order.
 
     Within a type, insights are ordered by category, merchant, transaction
-    date and amount, ascending with nulls first.
+    date and amount, ascending with nulls first. The rollup without merchants is
+    written once: only recurring payments need more.
     """
+    categories = stored(category_rollup(rollup), "categories")
     builders = {
-        "trend": lambda: trend_insights(rollup, cfg),
-        "anomaly": lambda: anomaly_insights(ledger, rollup, cfg),
-        "savings": lambda: savings_insights(rollup, cfg),
-        "recurring": lambda: recurring_insights(rollup, cfg),
-        "budget_overrun": lambda: budget_overrun_insights(rollup, cfg),
-        "category_deepdive": lambda: top_category_insights(rollup, cfg),
+        "trend": lambda: trend_insights(categories, cfg),
+        "anomaly": lambda: anomaly_insights(ledger, categories, cfg),
+        "savings": lambda: savings_insights(categories, cfg),
+        "recurring": lambda: recurring_insights(rollup, cfg, categories),
+        "budget_overrun": lambda: budget_overrun_insights(categories, cfg),
+        "category_deepdive": lambda: top_category_insights(categories, cfg),
     }
     parts = [_as_feed(builders[k](), k) for k in DETECTORS if k in cfg.enabled]
     feed = parts[0]

@@ -28,15 +28,17 @@ ROLLUP_KEYS = [
     "transaction_category",
     "merchant_name",
 ]
+CATEGORY_KEYS = ROLLUP_KEYS[:-1]
+
 
 def by_customer():
     """Window over all rollup rows of the row's customer."""
     return Window.partitionBy("customer_id")
 
 
-def ledger_rollup(ledger: DataFrame) -> DataFrame:
-    """L reduced to exact sums and row counts."""
-    return ledger.groupBy(*ROLLUP_KEYS).agg(
+def ledger_rollup(ledger: DataFrame, keys: list[str] = ROLLUP_KEYS) -> DataFrame:
+    """L reduced to exact sums and row counts; ``CATEGORY_KEYS`` suffice where no merchant is asked for."""
+    return ledger.groupBy(*keys).agg(
         F.sum("transaction_amount").alias("amount"),
         F.count(F.lit(1)).alias("rows"),
     )
@@ -44,7 +46,7 @@ def ledger_rollup(ledger: DataFrame) -> DataFrame:
 
 def category_rollup(rollup: DataFrame) -> DataFrame:
     """The rollup without merchants: a few rows for each month of a customer."""
-    return rollup.groupBy("customer_id", "year_month", "transaction_type", "transaction_category").agg(
+    return rollup.groupBy(*CATEGORY_KEYS).agg(
         F.sum("amount").alias("amount"), F.sum("rows").alias("rows")
     )
 

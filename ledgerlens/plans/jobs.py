@@ -46,6 +46,11 @@ def monthly_breakup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.monthly_breakup(_rollup(spark, tables_dir))
 
 
+def _stored_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rollup, written once, as several branches read it."""
+    return stored(_rollup(spark, tables_dir), "rollup")
+
+
 def merchant_category_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merchants.merchant_category_stats(_rollup(spark, tables_dir))
 
@@ -72,21 +77,31 @@ def ledger_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ledger_and_rollup(spark: SparkSession, tables_dir: str):
-    """L and its rollup, which is written once, as several branches read it."""
+    """The columns of L that analyses read, and its rollup.
+
+    Both are written, as several branches read them: typing a row costs more than reading it back.
+    """
     ledger = ledger_source.load_ledger(spark, tables_dir)
+    ledger = stored(ledger.select(*summaries.ROLLUP_KEYS, "transaction_date", "transaction_amount"), "ledger")
     return ledger, stored(summaries.ledger_rollup(ledger), "rollup")
 
 
+def _stored_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rollup without merchants, written once, as several branches read it."""
+    ledger = ledger_source.load_ledger(spark, tables_dir)
+    return stored(summaries.ledger_rollup(ledger, summaries.CATEGORY_KEYS), "categories")
+
+
 def analysis_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.analysis_months(_rollup(spark, tables_dir))
 
 
 def trend_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.trend_insights(_rollup(spark, tables_dir))
+    return insights.trend_insights(_stored_categories(spark, tables_dir))
 
 
 def savings_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.savings_insights(_rollup(spark, tables_dir))
+    return insights.savings_insights(_stored_categories(spark, tables_dir))
 
 
 def anomaly_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +109,7 @@ def anomaly_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recurring_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.recurring_insights(_rollup(spark, tables_dir))
+    return insights.recurring_insights(_stored_rollup(spark, tables_dir))
 
 
 def budget_overrun_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +117,7 @@ def budget_overrun_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_category_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.top_category_insights(_rollup(spark, tables_dir))
+    return insights.top_category_insights(_stored_categories(spark, tables_dir))
 
 
 def insight_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +136,7 @@ def insight_narratives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def insight_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger, rollup = _ledger_and_rollup(spark, tables_dir)
     narratives = insights.insight_narratives(insights.insight_feed(ledger, rollup))
-    return insights.insight_digest(ledger, narratives)
+    return insights.insight_digest(rollup, narratives)
 
 
 # Default parameters of the parameterised jobs.
@@ -281,21 +296,19 @@ def message_transaction_search(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def _served_insights(ledger: DataFrame) -> DataFrame:
-    rollup = stored(summaries.ledger_rollup(ledger), "rollup")
+def _served_insights(ledger: DataFrame, rollup: DataFrame) -> DataFrame:
     return messages.trimmed_insights(insights.with_narratives(insights.insight_feed(ledger, rollup)))
 
 
 def relevant_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ledger = unified_ledger(spark, tables_dir)
-    return messages.relevant_insights(_requests(spark, tables_dir), _served_insights(ledger))
+    served = _served_insights(*_ledger_and_rollup(spark, tables_dir))
+    return messages.relevant_insights(_requests(spark, tables_dir), served)
 
 
 def message_context(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ledger = unified_ledger(spark, tables_dir)
-    rollup = summaries.ledger_rollup(ledger)
+    ledger, rollup = _ledger_and_rollup(spark, tables_dir)
     requests = _requests(spark, tables_dir)
-    served = _served_insights(ledger)
+    served = _served_insights(ledger, rollup)
     askers = messages.first_askers(requests).select(F.col("_asker").alias("message_id"))
     asking = requests.join(askers, "message_id", "left_semi")
     return messages.message_context(

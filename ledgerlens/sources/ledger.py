@@ -22,12 +22,12 @@ AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 
 def strip_space(c: Column) -> Column:
     """Remove leading and trailing white space (not only blanks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(" \t\n\x0b\f\r"))
 
 
 def has_customer(c: Column) -> Column:
     """True when a customer id is neither null nor blank."""
-    return c.isNotNull() & (strip_space(c) != "")
+    return c.isNotNull() & c.rlike(r"\S")
 
 
 def typed_date(text: Column) -> Column:

@@ -44,6 +44,17 @@ def test_no_pairs_and_no_python(spark, name):
         assert bad not in plan, bad
 
 
+READ_BY_SEVERAL_BRANCHES = [
+    "anomaly_insights",
+]
+
+
+@pytest.mark.parametrize("name", READ_BY_SEVERAL_BRANCHES)
+def test_branches_do_not_type_the_ledger_again(spark, name):
+    files = getattr(jobs, name)(spark, SMALL).inputFiles()
+    assert files and not [f for f in files if "ledger_rows" in f or "bank_transactions" in f]
+
+
 def hot_rollup(spark, merchants=6000):
     """One customer with far more merchants than all others, many of them with equal spend."""
     spend = F.when(F.col("id") % 3 == 0, F.lit(5)).otherwise(F.col("id") % 997 - 20).cast("decimal(18,2)")

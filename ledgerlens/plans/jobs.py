@@ -341,13 +341,13 @@ def answer_fact_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def spends_analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerlens.operators import reports
 
-    return reports.spends_analysis_report(_rollup(spark, tables_dir))
+    return reports.spends_analysis_report(_stored_categories(spark, tables_dir))
 
 
 def budget_overview_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerlens.operators import reports
 
-    return reports.budget_overview_report(_rollup(spark, tables_dir))
+    return reports.budget_overview_report(_stored_categories(spark, tables_dir))
 
 
 def render_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

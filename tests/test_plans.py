@@ -49,6 +49,7 @@ READ_BY_SEVERAL_BRANCHES = [
     "rank_merchants_by_category",
     "anomaly_insights",
     "budget_overview_report",
+    "render_reports",
 ]
 
 

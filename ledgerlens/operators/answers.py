@@ -14,6 +14,7 @@ from ledgerlens.functions.money import r1
 from ledgerlens.operators.conversations import unique_messages
 from ledgerlens.operators.merchants import MERCHANT_KEYS
 from ledgerlens.operators.summaries import (
+    ROLLUP_KEYS,
     category_summary,
     customer_summary,
     is_expense,
@@ -21,6 +22,7 @@ from ledgerlens.operators.summaries import (
     monthly_summary,
 )
 from ledgerlens.schema import MONEY
+from ledgerlens.session import stored
 
 #: An amount in dirhams: up to 16 digits and two decimals, not the tail of a longer or negative number.
 STATED = r"(?<![0-9.,\-])([0-9]{1,16}(?:\.[0-9]{1,2})?) AED(?![\p{L}\p{Nd}])"
@@ -49,7 +51,7 @@ def stated_amounts(texts: DataFrame, chat: DataFrame) -> DataFrame:
 
 def _known_amounts(ledger: DataFrame) -> DataFrame:
     """``customer_id``, ``amount`` and ``_place``, an index of ``PLACES``, of all figures of the ledger's customers."""
-    rollup = ledger_rollup(ledger)
+    rollup = stored(ledger_rollup(ledger), "rollup")
     merchants = (
         rollup.where(is_expense() & F.col("transaction_category").isNotNull() & F.col("merchant_name").isNotNull())
         .groupBy(*MERCHANT_KEYS)
@@ -76,7 +78,8 @@ def answer_fact_check(stated: DataFrame, ledger: DataFrame) -> DataFrame:
     amounts are reduced to one row a value before they meet the stated ones,
     so neither an active customer nor a frequent price multiplies rows.
     """
-    theirs = ledger.join(stated.select("customer_id").distinct(), "customer_id", "left_semi")
+    theirs = ledger.select(*ROLLUP_KEYS, "transaction_amount").join(stated.select("customer_id").distinct(), "customer_id", "left_semi")
+    theirs = stored(theirs, "ledger")  # five sources read it
     known = _known_amounts(theirs).groupBy("customer_id", "amount").agg(F.min("_place").alias("_place"))
     names = F.array(*map(F.lit, PLACES))
     return stated.join(known, ["customer_id", "amount"], "left").select(

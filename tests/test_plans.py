@@ -50,6 +50,7 @@ READ_BY_SEVERAL_BRANCHES = [
     "anomaly_insights",
     "budget_overview_report",
     "render_reports",
+    "answer_fact_check",
 ]
 
 

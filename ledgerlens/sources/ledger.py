@@ -135,15 +135,17 @@ def load_ledger(spark: SparkSession, tables_dir: str, with_database: bool = True
 def write_ledger(ledger: DataFrame, path: str) -> None:
     """Write L as Parquet partitioned by month, clustered by customer in each file.
 
-    No shuffle: every task writes its own rows, sorted by month then customer,
-    so each task holds one open file at a time and row-group statistics on
-    ``customer_id`` let per-customer reads skip most of a file. (A shuffle on
-    the month would leave only a dozen writers.) Overwrite semantics make a
+    Rows are gathered by month, and a large month is cut into parts of a bounded
+    size, so neither a task's memory nor the number of small files grows with the
+    ledger. Each task sorts by month then customer: it holds one open file at a
+    time, and row-group statistics on ``customer_id`` let per-customer reads skip
+    most of a file. Overwrite semantics make a
     rerun after a stop replace the earlier attempt whole; the commit protocol
     publishes files only when the job succeeds.
     """
     (
-        ledger.sortWithinPartitions("year_month", "customer_id")
+        ledger.hint("rebalance", "year_month")
+        .sortWithinPartitions("year_month", "customer_id")
         .write.mode("overwrite")
         .partitionBy("year_month")
         .parquet(path)

@@ -2,10 +2,9 @@
 
 All detectors but anomalies work on the rollup. Which of a customer's months are
 the latest, comparison or recent ones is found on one row a month, and the
-detectors' sums join these few rows. Anomalies need individual amounts:
-per-group statistics are aggregated first (partial aggregation), restricted
-to each customer's latest month, and only then joined back to the ledger
-rows of those groups.
+detectors' sums join these few rows. Anomalies need individual amounts: the
+ledger is first restricted to each customer's latest month, and only these rows
+are aggregated to per-group statistics and joined back to them.
 """
 
 from __future__ import annotations
@@ -192,18 +191,20 @@ def anomaly_insights(
 ) -> DataFrame:
     """Latest-month rows more than two sample deviations above their category's mean.
 
-    Statistics are partial aggregates per (customer, month, category); only
-    groups of the customer's latest month with at least three rows are kept
-    and joined back to the ledger rows of those groups. The join's small
-    side is one row per qualifying group, so adaptive execution can
-    broadcast it, and a hot group on the large side is split by the
-    skew-join handling rather than landing in one task.
+    The rows of each customer's latest month are written once. Statistics are
+    partial aggregates of them per category; groups of at least three rows are
+    joined back to their rows. The joins' small sides are one row per customer
+    and one per qualifying group, so adaptive execution can broadcast them, and
+    a hot group on the large side is split by the skew-join handling rather than
+    landing in one task.
     """
     rows = ledger.where(
         _in_scope(cfg)
         & F.col("transaction_category").isNotNull()
         & F.col("year_month").isNotNull()
-    )
+    ).select("customer_id", "year_month", "transaction_category", "transaction_date", "merchant_name", "transaction_amount")
+    latest = latest_months(rollup).withColumnRenamed("period", "year_month")
+    rows = stored(rows.join(latest, ["customer_id", "year_month"]), "latest_rows")
     amount = F.col("transaction_amount").cast(DoubleType())
     cents = _cents(F.col("transaction_amount"))
     stats = rows.groupBy("customer_id", "year_month", "transaction_category").agg(
@@ -214,10 +215,7 @@ def anomaly_insights(
         F.try_sum(F.try_multiply(cents, cents)).alias("_squares"),
         (F.min(cents) == F.max(cents)).alias("_all_equal"),
     )
-    latest = latest_months(rollup).withColumnRenamed("period", "year_month")
-    groups = stats.join(latest, ["customer_id", "year_month"]).where(
-        (F.col("_n") >= 3) & F.col("std").isNotNull() & ~F.col("_all_equal")
-    )
+    groups = stats.where((F.col("_n") >= 3) & F.col("std").isNotNull() & ~F.col("_all_equal"))
     flagged = rows.join(groups, ["customer_id", "year_month", "transaction_category"]).where(
         _far_above(cents)
     )

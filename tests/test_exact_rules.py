@@ -35,6 +35,14 @@ def test_anomalies_are_decided_exactly(spark, amounts, found):
     assert anomaly_insights(ledger, ledger_rollup(ledger)).count() == found
 
 
+def test_anomalies_weigh_only_the_latest_month(spark):
+    latest = _ledger(spark, ["1.00"] * 11 + ["900.00"])
+    ledger = latest.unionByName(latest.withColumn("year_month", F.lit("2025-02")))
+    found = anomaly_insights(ledger, ledger_rollup(ledger))
+    weighed = spark.read.parquet(*found.inputFiles())
+    assert found.count() == 1 and weighed.groupBy("year_month").count().collect() == [("2025-03", 12)]
+
+
 @pytest.mark.parametrize("name", ["ANALYSIS_MONTHS", "ANOMALY_INSIGHTS"])
 def test_insights_on_odd_tables(spark, duck_odd, name):
     assert_same_rows(getattr(jobs, name.lower())(spark, ODD), duck_odd, getattr(insights, f"{name}_SQL"))

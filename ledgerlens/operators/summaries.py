@@ -44,6 +44,12 @@ def ledger_rollup(ledger: DataFrame, keys: list[str] = ROLLUP_KEYS) -> DataFrame
     )
 
 
+def unreduced(ledger: DataFrame) -> DataFrame:
+    """L in the rollup's columns, for analyses that reduce it to other keys themselves."""
+    amount = F.col("transaction_amount").cast("decimal(28,2)").alias("amount")
+    return ledger.select(*ROLLUP_KEYS, amount, F.lit(1).cast("long").alias("rows"))
+
+
 def category_rollup(rollup: DataFrame) -> DataFrame:
     """The rollup without merchants: a few rows for each month of a customer."""
     return rollup.groupBy(*CATEGORY_KEYS).agg(

@@ -76,13 +76,15 @@ def ledger_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger_source.ledger_rejects(read_table(spark, tables_dir, "ledger_rows"))
 
 
-def _ledger_and_rollup(spark: SparkSession, tables_dir: str):
-    """The columns of L that analyses read, and its rollup.
-
-    Both are written, as several branches read them: typing a row costs more than reading it back.
-    """
+def _stored_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns of L that analyses read, written once: typing a row costs more than reading it back."""
     ledger = ledger_source.load_ledger(spark, tables_dir)
-    ledger = stored(ledger.select(*summaries.ROLLUP_KEYS, "transaction_date", "transaction_amount"), "ledger")
+    return stored(ledger.select(*summaries.ROLLUP_KEYS, "transaction_date", "transaction_amount"), "ledger")
+
+
+def _ledger_and_rollup(spark: SparkSession, tables_dir: str):
+    """The columns of L that analyses read, and its rollup, both written, as several branches read them."""
+    ledger = _stored_ledger(spark, tables_dir)
     return ledger, stored(summaries.ledger_rollup(ledger), "rollup")
 
 
@@ -121,7 +123,8 @@ def top_category_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def insight_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.insight_feed(*_ledger_and_rollup(spark, tables_dir))
+    ledger = _stored_ledger(spark, tables_dir)
+    return insights.insight_feed(ledger, summaries.unreduced(ledger))
 
 
 def insight_feed_all_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,9 +137,10 @@ def insight_narratives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def insight_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ledger, rollup = _ledger_and_rollup(spark, tables_dir)
-    narratives = insights.insight_narratives(insights.insight_feed(ledger, rollup))
-    return insights.insight_digest(rollup, narratives)
+    ledger = _stored_ledger(spark, tables_dir)
+    rows = summaries.unreduced(ledger)
+    narratives = insights.insight_narratives(insights.insight_feed(ledger, rows))
+    return insights.insight_digest(rows, narratives)
 
 
 # Default parameters of the parameterised jobs.

@@ -129,7 +129,8 @@ def insight_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def insight_feed_all_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     cfg = insights.InsightConfig(expenses_only=False)
-    return insights.insight_feed(*_ledger_and_rollup(spark, tables_dir), cfg)
+    ledger = _stored_ledger(spark, tables_dir)
+    return insights.insight_feed(ledger, summaries.unreduced(ledger), cfg)
 
 
 def insight_narratives(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,3 +84,9 @@ def test_one_large_customer_is_ranked_by_several_tasks(spark, ranked):
     assert len({r.task for r in found}) > 3
     order = sorted(found, key=lambda r: (-r.total_spend, r.merchant_name))
     assert [r["rank"] for r in order] == list(range(1, 6001))
+
+
+def test_merchants_months_are_gathered_after_the_shuffle(spark):
+    plan = merchants.merchant_category_stats(hot_rollup(spark))._jdf.queryExecution().executedPlan().toString().splitlines()
+    below = [under for line, under in zip(plan, plan[1:]) if "Exchange" in line]
+    assert below and not [line for line in below if "collect_list" in line]

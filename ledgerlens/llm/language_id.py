@@ -26,6 +26,8 @@ GRAMS = 1 << 16
 #: Natural log units that a further language must gain for each doubling of a text's trigrams.
 PENALTY = 4.0
 ROUNDS = 8
+#: Bytes of text counted or judged at once, as a task holds several numbers a language for each of its trigrams.
+BATCH = 1 << 18
 
 UNKNOWN = "und"
 FOUND = "lang_pred string, score double, languages array<string>, shares array<double>"
@@ -66,7 +68,7 @@ def learn(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> tuple[list[str], n
 
     def count(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((len(languages), GRAMS), np.int64)
-        for batch in batches(found, "text"):
+        for batch in batches(found, "text", BATCH):
             grams, owner = text_grams(batch.column("text"))
             lang = np.array([languages.index(x) for x in batch.column("lang").to_pylist()])
             seen += np.bincount(lang[owner] * GRAMS + grams, minlength=seen.size).reshape(seen.shape)
@@ -136,7 +138,7 @@ def identify(docs: DataFrame, languages: list[str], model: np.ndarray) -> DataFr
     send = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches(found, text):
+        for batch in batches(found, text, BATCH):
             grams, owner = text_grams(batch.column(text))
             known = batch.column("has_letter").to_numpy(zero_copy_only=False) & bool(languages)
             shares = np.zeros((len(batch), len(send.value)), np.float32)

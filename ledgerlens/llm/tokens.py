@@ -18,9 +18,13 @@ from tokenizers import Tokenizer
 
 from ledgerlens.llm.words import _LOWER, span_hashes, text_bytes, word_spans
 
-#: Places in a worker's memory of runs (80 MB), and ids kept for them (64 MB) before it starts afresh.
-PLACES = 1 << 22
-MOST_IDS = 1 << 24
+#: Places in a worker's memory of runs (32 MB), and ids kept for them (16 MB) before it starts afresh.
+#: A worker keeps them between tasks, beside the memory of whatever it runs next.
+PLACES = 1 << 21
+MOST_IDS = 1 << 22
+
+#: Runs that are encoded in one call, which holds far more than their ids.
+PART = 1 << 13
 
 #: Stands between runs that are encoded together; a run that holds it is encoded alone.
 MARK = "~"
@@ -39,7 +43,7 @@ class RunEncoder:
 
     def _forget(self) -> None:
         self.known = np.zeros(PLACES, np.uint64)
-        self.begin = np.zeros(PLACES, np.int64)
+        self.begin = np.zeros(PLACES, np.int32)
         self.count = np.full(PLACES, -1, np.int32)
         self.ids = np.zeros(0, np.uint32)
 
@@ -54,7 +58,7 @@ class RunEncoder:
         if len(self.ids) > MOST_IDS:
             self._forget()
         place = (hashes & np.uint64(PLACES - 1)).astype(np.int64)
-        begin, count = self.begin[place], self.count[place].astype(np.int64)
+        begin, count = self.begin[place].astype(np.int64), self.count[place].astype(np.int64)
         new = np.flatnonzero((self.known[place] != hashes) | (count < 0))
         if len(new):
             distinct, first, each = np.unique(hashes[new], return_index=True, return_inverse=True)
@@ -89,8 +93,11 @@ class WordEncoder(RunEncoder):
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_runs(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        data = raw.tobytes()
-        runs = [data[a:b].decode("utf-8", "replace") for a, b in zip(starts.tolist(), ends.tolist())]
+        parts = [self._encode_part(raw, starts[k : k + PART], ends[k : k + PART]) for k in range(0, len(starts), PART)]
+        return np.concatenate([x[0] for x in parts]), np.concatenate([x[1] for x in parts])
+
+    def _encode_part(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        runs = [raw[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(starts.tolist(), ends.tolist())]
         # One call takes many runs between marks: a call's own cost is several times that of a run.
         whole = [k for k, run in enumerate(runs) if MARK in run]
         held = {k: runs[k] for k in whole}

@@ -296,6 +296,23 @@ def test_special_marks_in_texts_get_their_own_ids():
         tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def test_memory_of_runs_stays_small(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    coder = tokens.WordEncoder(path)
+    held = [" ".join([*words(20000), "a~b", "~"]) for _ in range(2)]
+    calls, whole = [], Tokenizer.from_file(path)
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts[0].split(f" {tokens.MARK} ")))
+            return whole.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(coder, "tokenizer", Counted())
+    ids, bounds = coder.encode(pa.array(held))
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [whole.encode(x, add_special_tokens=False).ids for x in held]
+    assert max(calls) <= 10_000 and sum(x.nbytes for x in (coder.known, coder.begin, coder.count)) < 40e6
+
+
 def test_packing_keeps_every_id_once(docs, texts, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
